@@ -101,12 +101,14 @@ def file_times(spark: SparkSession, root: str, as_of=None, files: DataFrame | No
 
 
 def competing_records(spark: SparkSession, root: str, families: Sequence[str] = FAMILIES,
-                      as_of=None, files: DataFrame | None = None, raw: DataFrame | None = None) -> DataFrame:
+                      as_of=None, files: DataFrame | None = None, raw: DataFrame | None = None,
+                      files_bounded: bool = False) -> DataFrame:
     """Records that compete for cells, with their file's export and landing times.
 
     ``files`` restricts the job to some landed files (for example one export); ``raw``
     supplies landed records directly (for example a streaming micro-batch) with a
-    ``family`` column.
+    ``family`` column. ``files_bounded`` says the caller knows ``files`` is small (the
+    files of a few exports), so it is broadcast without counting it first.
     """
     parts = []
     for fam in families:
@@ -115,7 +117,10 @@ def competing_records(spark: SparkSession, root: str, families: Sequence[str] =
     comp = parts[0]
     for p in parts[1:]:
         comp = comp.unionByName(p)
-    return join_small(comp, file_times(spark, root, as_of=as_of, files=files), "file_name")
+    times = file_times(spark, root, as_of=as_of, files=files)
+    if files_bounded:
+        return comp.join(F.broadcast(times), "file_name")
+    return join_small(comp, times, "file_name")
 
 
 def family_records(spark: SparkSession, root: str, family: str) -> DataFrame:
