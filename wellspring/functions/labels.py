@@ -34,6 +34,15 @@ def extract_label(c: Column | str, pattern: str = ACCESS_FILE_PATTERN) -> Column
     return F.regexp_extract(F.col(c) if isinstance(c, str) else c, pattern, 1)
 
 
+def file_label(path: Column | str, pattern: str = ACCESS_FILE_PATTERN) -> Column:
+    """:func:`extract_label` on the last segment of a path.
+
+    Equivalent for patterns that cannot match across ``/``, and cheaper on long paths.
+    """
+    col = F.col(path) if isinstance(path, str) else path
+    return F.regexp_extract(F.substring_index(col, "/", -1), pattern, 1)
+
+
 def classify(c: Column | str, rules: Sequence[tuple[str, str]] = SECTOR_RULES,
              default: str = SECTOR_DEFAULT) -> Column:
     """First rule whose substring occurs in the text (case-sensitive); ``default`` otherwise, null included.

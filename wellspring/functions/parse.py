@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# Leading and trailing white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters trimmed from both ends of exported text.
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Text trimmed of surrounding white space."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Text trimmed of surrounding white space (a character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column | str) -> Column:

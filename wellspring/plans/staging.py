@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.functions.labels import canonical_indicator, classify, extract_label
+from wellspring.functions.labels import canonical_indicator, classify, file_label
 from wellspring.functions.parse import parse_number, parse_value, parse_year, round_measure
 from wellspring.operators.joins import join_small
 from wellspring.sources.landing import FAMILIES, RECORD_COLUMNS, all_raw_records, export_files, is_trailer, raw_records
@@ -63,10 +63,11 @@ def _family_rule(raw: DataFrame, family: str) -> DataFrame:
     code = F.col("geo_area_code")
     year = parse_year("year")
     if family == "access":
-        category = extract_label("file_name")
+        # The area type is a property of the file; it is taken from the file register after the join.
+        category = F.lit(None).cast("string")
         parsed = parse_number("value")
         value = round_measure("value")
-        keep = code.isNotNull() & year.isNotNull() & parsed.isNotNull() & (category != "")
+        keep = code.isNotNull() & year.isNotNull() & parsed.isNotNull()
     elif family == "service":
         category = F.lit(SERVICE_CATEGORY)
         parsed = parse_value("value")
@@ -92,9 +93,10 @@ def _family_rule(raw: DataFrame, family: str) -> DataFrame:
 
 
 def file_times(spark: SparkSession, root: str, as_of=None, files: DataFrame | None = None) -> DataFrame:
-    """``file_name`` with its export id, export time and landing time; optionally only exports up to ``as_of``."""
+    """``file_name`` with its export id, export time, landing time and area-type label; optionally only
+    exports up to ``as_of``."""
     reg = files if files is not None else export_files(spark, root)
-    reg = reg.select("file_name", "export_id", "exported_at", "landed_at")
+    reg = reg.select("file_name", "export_id", "exported_at", "landed_at", file_label("file_name").alias("file_label"))
     if as_of is not None:
         reg = reg.filter(F.col("exported_at") <= F.lit(as_of).cast("timestamp"))
     return reg
@@ -119,8 +121,13 @@ def competing_records(spark: SparkSession, root: str, families: Sequence[str] =
         comp = comp.unionByName(p)
     times = file_times(spark, root, as_of=as_of, files=files)
     if files_bounded:
-        return comp.join(F.broadcast(times), "file_name")
-    return join_small(comp, times, "file_name")
+        timed = comp.join(F.broadcast(times), "file_name")
+    else:
+        timed = join_small(comp, times, "file_name")
+    is_access = F.col("family") == "access"
+    timed = timed.filter(~is_access | (F.col("file_label") != ""))
+    timed = timed.withColumn("category", F.when(is_access, F.col("file_label")).otherwise(F.col("category")))
+    return timed.drop("file_label")
 
 
 def family_records(spark: SparkSession, root: str, family: str) -> DataFrame:
