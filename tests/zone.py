@@ -64,6 +64,7 @@ WITHDRAWAL = [
     _rec(43, 6, 4, "AA", "Alpha", "2000", "1", ind="Domestic water withdrawal", units="10^9 m3/year"),
     _rec(44, 8, 1, "AA", "Alpha", "2000", "99", ind="Total water withdrawal", units="10^9 m3/year"),
     _rec(45, 8, 2, "AA", "Alpha", "2001", "5", ind="Total water withdrawal", units="10^9 m3/year"),
+    _rec(46, 6, 5, "AA", "Alpha", "2002", "3", ind="Total water withdrawal", units="10^9 m3/year"),
 ]
 
 

@@ -20,13 +20,23 @@ def pivot_first(df: DataFrame, keys: Sequence[str], category: str, value: str,
     """Long to wide: one column per category value, the cell's value, null where missing.
 
     With ``order_by`` a repeated cell takes the value of its smallest ``order_by``, otherwise the
-    smallest value, so the result never depends on row order. Passing ``values`` avoids the
-    extra job that discovers them.
+    smallest value, so the result never depends on row order. The pivot is one grouping with a
+    conditional aggregate per value (a single shuffle, none when the input is already clustered
+    by a subset of ``keys``). Passing ``values`` avoids the extra job that discovers them.
     """
-    agg = F.min_by(value, order_by) if order_by else F.min(value)
-    grouped = df.groupBy(*keys)
-    pivoted = grouped.pivot(category, list(values)) if values is not None else grouped.pivot(category)
-    return pivoted.agg(agg)
+    if values is None:
+        # Distinct category labels only, one small row each.
+        values = sorted(r[0] for r in df.select(category).distinct().collect() if r[0] is not None)
+    cat = F.col(category)
+    aggs = []
+    for v in values:
+        hit = cat == F.lit(v)
+        if order_by:
+            agg = F.min_by(F.when(hit, F.col(value)), F.when(hit, F.struct(F.col(order_by), F.col(value))))
+        else:
+            agg = F.min(F.when(hit, F.col(value)))
+        aggs.append(agg.alias(str(v)))
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def point_at(period: str, at, value: str) -> Column:

@@ -98,11 +98,16 @@ def service_analysis(spark: SparkSession, root: str) -> DataFrame:
     return service_analysis_from(ingest_service(spark, root))
 
 
-def stress_analysis_from(stress: DataFrame, start: int = STRESS_START, end: int = STRESS_END) -> DataFrame:
-    """Per (area_code, year): four changes, three sector shares, per-area endpoint changes and statistics."""
+def stress_analysis_from(stress: DataFrame, start: int = STRESS_START, end: int = STRESS_END,
+                         clustered: bool = False) -> DataFrame:
+    """Per (area_code, year): four changes, three sector shares, per-area endpoint changes and statistics.
+
+    ``clustered`` says the rows are already hash-partitioned by ``area_code`` (as the processed
+    stress table is when computed in the same job), so no further shuffle is needed.
+    """
     series = Window.partitionBy("area_code")
     ordered = series.orderBy("year")
-    df = stress.repartition("area_code")
+    df = stress if clustered else stress.repartition("area_code")
     cols = {}
     for m in STRESS_ALL:
         cols[f"{m}_yoy_change"] = F.col(m) - F.lag(m).over(ordered)
@@ -124,7 +129,7 @@ def stress_analysis_from(stress: DataFrame, start: int = STRESS_START, end: int
 
 
 def stress_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return stress_analysis_from(ingest_stress(spark, root))
+    return stress_analysis_from(ingest_stress(spark, root), clustered=True)
 
 
 WITHDRAWAL_ANALYSIS_COLUMNS = (

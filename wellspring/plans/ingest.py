@@ -76,7 +76,7 @@ def ingest_access(spark: SparkSession, root: str) -> DataFrame:
 
 def access_wide(long: DataFrame) -> DataFrame:
     """Rural and urban access side by side per (area_code, year); national rows play no part."""
-    src = long.filter(F.col("area_type").isin("rural", "urban"))
+    src = long.filter(F.col("area_type").isin("rural", "urban")).repartition("area_code")
     return pivot_first(src, ["area_code", "year"], "area_type", "access_percentage", values=["rural", "urban"])
 
 
@@ -97,7 +97,9 @@ def stress_wide(cells: DataFrame) -> DataFrame:
     The total treats a missing sector as 0 and leaves ``unknown`` out, so a year
     without any known sector has a total of 0.
     """
-    wide = pivot_first(cells, ["area_code", "year"], "category", "value", values=list(SECTORS))
+    # Clustered by area: the pivot and any later per-area window need no further shuffle.
+    wide = pivot_first(cells.repartition("area_code"), ["area_code", "year"], "category", "value",
+                       values=list(SECTORS))
     wide = wide.withColumnsRenamed(STRESS_COLUMNS)
     total = component_total([F.col(c) for c in STRESS_MEASURES])
     return wide.select("area_code", "year", *STRESS_COLUMNS.values(), total.alias("total_water_stress"))
@@ -110,7 +112,8 @@ def ingest_stress(spark: SparkSession, root: str) -> DataFrame:
 
 def withdrawal_wide(cells: DataFrame) -> DataFrame:
     """The four withdrawal volumes per (area_code, year), null where an indicator is absent."""
-    wide = pivot_first(cells, ["area_code", "year"], "category", "value", values=list(WITHDRAWAL_INDICATORS))
+    wide = pivot_first(cells.repartition("area_code"), ["area_code", "year"], "category", "value",
+                       values=list(WITHDRAWAL_INDICATORS))
     return wide.withColumnsRenamed(WITHDRAWAL_COLUMNS)
 
 

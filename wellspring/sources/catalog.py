@@ -63,14 +63,20 @@ def publish(df: DataFrame, name: str, path: str, format: str = "parquet",
 
 def overwrite_partitions(df: DataFrame, name: str, path: str, partition_by: Sequence[str],
                          format: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; every other partition stays as it is.
+    """Replace only the partitions present in ``df``; every other partition stays as it is on disk.
 
-    Creates the table on first use.
+    Creates the table on first use. Rows go through the table, so the catalog learns new partitions.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         (df.limit(0).write.mode("overwrite").format(format).option("path", path)
          .partitionBy(*partition_by).saveAsTable(name))
-    (df.write.mode("overwrite").format(format).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
-    spark.sql(f"REFRESH TABLE {_quote(name)}")
+    columns = spark.table(name).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
