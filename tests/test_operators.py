@@ -112,3 +112,29 @@ def test_results_do_not_depend_on_partitioning(spark, test_data, parts):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert base == again and landing.FAMILIES
+
+
+def test_joins_and_series_helpers(spark):
+    from wellspring.functions import with_shares
+    from wellspring.operators.joins import attach_scalars, category_gap, enrich, join_small
+    from wellspring.operators.series import with_baseline, with_compound_growth, with_previous
+    from wellspring.operators.summary import approx_median
+
+    df = spark.createDataFrame([("a", "urban", 1, 9.0), ("a", "rural", 1, 4.0), ("a", "rural", 2, 5.0)],
+                               "k string, t string, p int, v double")
+    gap = category_gap(df, ["k"], "p", "t", "v", gap="g").collect()
+    assert [(r.p, r.g) for r in gap] == [(1, 5.0)]
+    stats = df.groupBy("k").agg(approx_median("v").alias("m"))
+    enriched = enrich(df, [(stats, "k"), (category_gap(df, ["k"], "p", "t", "v", gap="g"), ["k", "p"])])
+    assert {(r.p, r.t, r.g, r.m) for r in enriched.collect()} == {(1, "urban", 5.0, 5.0), (1, "rural", 5.0, 5.0),
+                                                                  (2, "rural", None, 5.0)}
+    one = df.agg(F.max("v").alias("top"))
+    assert {r.top for r in attach_scalars(df, one).collect()} == {9.0}
+    assert join_small(df, stats, "k", max_rows=0).count() == 3
+    rural = df.filter("t = 'rural'")
+    prev = with_previous(with_baseline(rural, ["k"], "p", "v"), ["k"], "p", "v").orderBy("p").collect()
+    assert [(r.prev_v, r.first_v) for r in prev] == [(None, 4.0), (4.0, 4.0)]
+    cg = with_compound_growth(rural, ["k"], "p", "v", 1).orderBy("p").collect()
+    assert [round(r.avg_annual_growth_rate, 6) for r in cg] == [0.0, 25.0]
+    shares = with_shares(spark.createDataFrame([(1.0, 4.0, 0.0)], "a double, t double, z double"), ["a"], "t")
+    assert shares.first().a_percentage == 25.0

@@ -12,6 +12,7 @@ from wellspring.functions.measures import (
     load_stamp,
     safe_pct_change,
     share_of_total,
+    with_shares,
     year_to_date,
 )
 from wellspring.functions.parse import (
@@ -26,5 +27,5 @@ from wellspring.functions.parse import (
 __all__ = [
     "PLAIN_DECIMAL", "SECTOR_RULES", "WITHDRAWAL_INDICATORS", "canonical_indicator", "classify",
     "clean_text", "component_total", "extract_label", "load_stamp", "parse_number", "parse_value",
-    "parse_year", "round_measure", "safe_pct_change", "share_of_total", "year_to_date",
+    "parse_year", "round_measure", "safe_pct_change", "share_of_total", "with_shares", "year_to_date",
 ]

@@ -41,3 +41,8 @@ def safe_pct_change(new: Column | str, old: Column | str) -> Column:
 def load_stamp(df: DataFrame, at: dt.datetime | None = None, name: str = "loaded_at") -> DataFrame:
     """Add one load timestamp, equal on every row of the write."""
     return df.withColumn(name, F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+
+
+def with_shares(df: DataFrame, parts: Sequence[str], total: Column | str, suffix: str = "_percentage") -> DataFrame:
+    """Add ``<part><suffix>`` = part / total * 100 for each part, null for a null part or a zero total."""
+    return df.withColumns({f"{p}{suffix}": share_of_total(p, total) for p in parts})
