@@ -1,8 +1,13 @@
 """Parsing and labelling of exported text, under both ANSI settings."""
 
 import math
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from wellspring.functions import (
+    PLAIN_DECIMAL,
     canonical_indicator, classify, component_total, extract_label, parse_value, parse_year, round_measure,
     share_of_total, year_to_date,
 )
@@ -61,3 +66,19 @@ def test_trim_is_not_a_regular_expression(spark):
     df = spark.createDataFrame([(" 1 ",)], "t string").select(parse_value("t"))
     text = plan_text(df)
     assert "regexp_replace" not in text and "btrim" in text
+
+
+def test_rounding_of_long_text(spark):
+    rows = [("45.1249999999999999",), ("12345678901.125",), ("-0.005",), ("+7.5",)]
+    assert _one(spark, round_measure("t"), rows) == [45.12, 12345678901.13, -0.01, 7.5]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eE ,NaInf", max_size=8), min_size=1, max_size=30))
+def test_numbers_follow_the_plain_decimal_grammar(spark, texts):
+    got = _one(spark, parse_value("t"), [(t,) for t in texts])
+    for text, value in zip(texts, got):
+        plain = re.fullmatch(PLAIN_DECIMAL, text.strip(" "))
+        assert (value is None) == (plain is None), text
+        if plain:
+            assert value == float(text.strip(" "))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# Characters a plain decimal number is made of.
+NUMBER_CHARS = "0123456789+-."
 # White-space characters trimmed from both ends of exported text.
 WHITE_SPACE = " \t\n\r\f\v"
 
@@ -26,16 +28,25 @@ def clean_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def only_number_chars(t: Column) -> Column:
+    """True when the text consists of digits, signs and dots only (a character map, no regular expression).
+
+    For such text the double cast accepts exactly the plain decimal numbers of ``PLAIN_DECIMAL``:
+    without letters there is no exponent, suffix, infinity or NaN to accept.
+    """
+    return F.translate(t, NUMBER_CHARS, "") == ""
+
+
 def parse_number(c: Column | str) -> Column:
     """A plain decimal number as double; any other text, NaN included, is null."""
     t = clean_text(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    return F.when(only_number_chars(t), t.try_cast("double"))
 
 
 def parse_value(c: Column | str, keep_nan: bool = False) -> Column:
     """An observation as double. The text ``NaN`` gives NaN when ``keep_nan``, else null."""
     t = clean_text(c)
-    parsed = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    parsed = F.when(only_number_chars(t), t.try_cast("double"))
     if keep_nan:
         parsed = F.when(t == "NaN", F.lit(float("nan"))).otherwise(parsed)
     return parsed
@@ -53,6 +64,11 @@ def round_measure(c: Column | str, scale: int = 2) -> Column:
     too large for the decimal fall back to rounding the double.
     """
     t = clean_text(c)
-    plain = t.rlike(PLAIN_DECIMAL)
-    exact = F.round(t.try_cast("decimal(38,18)"), scale).cast("double")
+    plain = only_number_chars(t)
+    # Text that fits 10 integer and 8 fraction digits uses the fast 64-bit decimal; longer text the wide one.
+    whole = F.length(F.translate(F.substring_index(t, ".", 1), "+-", ""))
+    fraction = F.when(t.contains("."), F.length(F.substring_index(t, ".", -1))).otherwise(F.lit(0))
+    fast = F.round(t.try_cast("decimal(18,8)"), scale)
+    wide = F.round(t.try_cast("decimal(38,18)"), scale)
+    exact = F.when((whole <= 10) & (fraction <= 8), fast).otherwise(wide).cast("double")
     return F.when(plain, F.coalesce(exact, F.round(t.try_cast("double"), scale)))
