@@ -30,3 +30,12 @@ def test_flagship_at_larger_scale(spark):
     actual = analysis.access_analysis(spark, root).toPandas()
     expected = duck(root).execute(analysis_sql.ACCESS_ANALYSIS_SQL).fetchdf()
     assert frames_match(actual, expected, ["area_code", "area_type", "year"]) == []
+
+
+@pytest.mark.parametrize("name", ["unified_series", "access_analysis", "service_analysis", "stress_analysis",
+                                  "sector_ranking", "quarantine_bad_records", "typed_staging"])
+def test_same_rows_without_ansi(spark, ansi, name):
+    root = data_dir("odd")
+    job, sql, keys = EXACT[name]
+    actual = job(spark, root).toPandas()
+    assert frames_match(actual, duck(root).execute(sql).fetchdf(), keys) == []

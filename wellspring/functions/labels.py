@@ -54,7 +54,7 @@ def classify(c: Column | str, rules: Sequence[tuple[str, str]] = SECTOR_RULES,
     for needle, label in rules:
         cond = col.contains(needle)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return F.lit(default) if expr is None else F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
 def canonical_indicator(c: Column | str, names: Sequence[str] = WITHDRAWAL_INDICATORS) -> Column:

@@ -30,8 +30,7 @@ from wellspring.plans.analysis import (
 )
 from wellspring.plans.findings import stress_sector_counts
 from wellspring.plans.ingest import (
-    STRESS_MEASURES, access_wide, family_cells, stress_wide, winning_cells, with_withdrawal_shares,
-    withdrawal_wide,
+    access_wide, family_cells, stress_wide, winning_cells, with_withdrawal_shares, withdrawal_wide,
 )
 from wellspring.plans.staging import competing_records
 from wellspring.session import PRESENTATION_DB, PROCESSED_DB, layer_locations
