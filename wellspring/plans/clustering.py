@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.plans.ingest import ingest_access
+from wellspring.session import reliable_checkpoint
 
 START, END, MIN_YEARS = 2000, 2022, 3
 FEATURES = ("rural_start", "rural_slope", "urban_start", "urban_slope")
@@ -52,5 +53,5 @@ def cluster_trajectories(features: DataFrame, k: int = 5, seed: int = 7) -> Data
 
 def cluster_access_trajectories(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Areas grouped by how their rural and urban access moved over 2000–2022."""
-    feats = trajectory_features(ingest_access(spark, root)).checkpoint(eager=True)
+    feats = reliable_checkpoint(trajectory_features(ingest_access(spark, root)))
     return cluster_trajectories(feats, k=k)

@@ -49,6 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (registered first when the session names none)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def layer_locations(spark: SparkSession) -> tuple[str, str]:
     """Folders of the processed and presentation layers.
 
