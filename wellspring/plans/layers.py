@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.operators.clean import drop_columns, non_null_counts
+from wellspring.operators.clean import non_null_counts
 from wellspring.plans.analysis import (
     access_analysis_from, service_analysis_from, stress_analysis_from, withdrawal_analysis_from,
 )
@@ -120,11 +120,11 @@ def land_service(spark: SparkSession, root: str, layers: Layers | None = None) -
     data = raw_records(spark, root, "service").filter(~is_trailer())
     counts = non_null_counts(data, keep).first()
     empty = [c for c in keep if counts is None or counts[c] == 0]
-    comp = competing_records(spark, root, ["service"])
-    raw_cols = raw_records(spark, root, "service").select("record_id", *keep).dropDuplicates(["record_id"])
-    cells = winning_cells(comp, payload=("value", "file_name"))
-    table = cells.select("area_code", "year", "value", "record_id").join(raw_cols, "record_id", "left")
-    table = drop_columns(table.drop("record_id"), list(SERVICE_LABEL_COLUMNS) + empty)
+    # The winner carries its other landed columns, so no join back to the records is needed.
+    carried = [c for c in keep if c not in SERVICE_LABEL_COLUMNS and c not in empty]
+    comp = competing_records(spark, root, ["service"], extra=carried)
+    cells = winning_cells(comp, payload=("value", "file_name", *carried))
+    table = cells.select("area_code", "year", "value", *carried)
     written = _write(spark, table, lay.processed("overall_table"), lay)
     return written.select("area_code", "year", "value")
 

@@ -58,7 +58,7 @@ def dedupe_landed_records(spark: SparkSession, root: str, families: Sequence[str
     return all_raw_records(spark, root, families).dropDuplicates(["family", "record_id"])
 
 
-def _family_rule(raw: DataFrame, family: str) -> DataFrame:
+def _family_rule(raw: DataFrame, family: str, extra: Sequence[str] = ()) -> DataFrame:
     """Records of one family that may compete for a cell, in the common competing layout."""
     code = F.col("geo_area_code")
     year = parse_year("year")
@@ -88,7 +88,7 @@ def _family_rule(raw: DataFrame, family: str) -> DataFrame:
     return raw.filter(keep).select(
         F.lit(family).alias("family"), code.alias("area_code"), category.alias("category"),
         year.alias("year"), value.alias("value"), parsed.alias("parsed_value"),
-        "record_id", "file_name", "line_no",
+        "record_id", "file_name", "line_no", *extra,
     )
 
 
@@ -104,18 +104,19 @@ def file_times(spark: SparkSession, root: str, as_of=None, files: DataFrame | No
 
 def competing_records(spark: SparkSession, root: str, families: Sequence[str] = FAMILIES,
                       as_of=None, files: DataFrame | None = None, raw: DataFrame | None = None,
-                      files_bounded: bool = False) -> DataFrame:
+                      files_bounded: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Records that compete for cells, with their file's export and landing times.
 
     ``files`` restricts the job to some landed files (for example one export); ``raw``
     supplies landed records directly (for example a streaming micro-batch) with a
     ``family`` column. ``files_bounded`` says the caller knows ``files`` is small (the
-    files of a few exports), so it is broadcast without counting it first.
+    files of a few exports), so it is broadcast without counting it first. ``extra`` names
+    landed text columns to carry along.
     """
     parts = []
     for fam in families:
         src = raw.filter(F.col("family") == fam) if raw is not None else raw_records(spark, root, fam)
-        parts.append(_family_rule(src, fam))
+        parts.append(_family_rule(src, fam, extra))
     comp = parts[0]
     for p in parts[1:]:
         comp = comp.unionByName(p)
