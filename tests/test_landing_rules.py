@@ -71,3 +71,18 @@ def test_staging_and_copies(spark, zone):
     inv = {r.file_id: r for r in audit.file_inventory(spark, zone).collect()}
     assert (inv[1].landed_rows, inv[1].distinct_records, inv[1].data_records, inv[1].trailer_records) == (5, 4, 3, 1)
     assert inv[1].trailer_at_end
+
+
+def test_area_spellings_ignore_case_padding_and_unicode_form(spark):
+    import unicodedata
+
+    from pyspark.sql import functions as F
+
+    from wellspring.plans.audit import same_name
+
+    canonical = "Confederación Meridiana"
+    names = [canonical, "  confederación meridiana ", unicodedata.normalize("NFD", canonical).upper(),
+             "Confederacion Meridiana", "Confederación"]
+    df = spark.createDataFrame([(n, canonical) for n in names], "n string, c string")
+    got = [r.m for r in df.select(same_name(F.col("n"), F.col("c")).alias("m")).collect()]
+    assert got == [True, True, True, False, False]

@@ -8,15 +8,11 @@ area, file or export does not pile up in one task.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wellspring.functions.labels import canonical_indicator
-from wellspring.functions.parse import parse_number
+from wellspring.functions.parse import clean_text, parse_number
 from wellspring.operators.joins import join_small
 from wellspring.operators.positions import drop_row_range, with_position
 from wellspring.operators.ranking import top_k_per_group
@@ -92,10 +88,13 @@ def header_layout_check(spark: SparkSession, root: str) -> DataFrame:
     return out.select("file_id", "file_name", misplaced.cast("int").alias("misplaced"), level.alias("level_field"))
 
 
-@F.pandas_udf(StringType())
-def normalized_name(names: pd.Series) -> pd.Series:
-    """Names in Unicode NFC, trimmed of surrounding white space and case-folded."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
+def same_name(name: Column, canonical: Column) -> Column:
+    """Names equal once trimmed of surrounding white space, ignoring case and Unicode normal form.
+
+    Compared under the case-insensitive Unicode collation, which treats canonically equivalent
+    spellings (composed or decomposed accents) as equal while accents themselves still count.
+    """
+    return clean_text(name) == F.collate(clean_text(canonical), "UNICODE_CI")
 
 
 def area_reference_check(spark: SparkSession, root: str) -> DataFrame:
@@ -107,9 +106,7 @@ def area_reference_check(spark: SparkSession, root: str) -> DataFrame:
                                           F.col("area_name").alias("_canonical"))
     joined = join_small(pairs, areas, "geo_area_code", "left")
     known = F.col("_canonical").isNotNull()
-    # The Python helper runs once per distinct spelling, after the aggregate.
-    same = known & F.col("geo_area_name").isNotNull() & (
-        normalized_name(F.col("geo_area_name")) == normalized_name(F.col("_canonical")))
+    same = known & F.col("geo_area_name").isNotNull() & same_name(F.col("geo_area_name"), F.col("_canonical"))
     return joined.select("geo_area_code", "geo_area_name", known.alias("known"),
                          F.coalesce(same, F.lit(False)).alias("name_matches"), "n_records")
 
