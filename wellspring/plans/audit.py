@@ -17,6 +17,7 @@ from wellspring.operators.joins import join_small
 from wellspring.operators.positions import drop_row_range, with_position
 from wellspring.operators.ranking import top_k_per_group
 from wellspring.plans.staging import CELL_KEYS, competing_records
+from wellspring.session import reliable_checkpoint
 from wellspring.sources.landing import (
     FAMILIES, RECORD_TEXT_COLUMNS, all_raw_records, export_files, geo_areas, is_trailer, raw_records,
 )
@@ -112,20 +113,18 @@ def area_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per raw table and text column: how many data records fill it, out of how many."""
-    parts = []
-    for fam in FAMILIES:
-        recs = raw_records(spark, root, fam).filter(~is_trailer()).dropDuplicates(["record_id"])
-        counts = recs.agg(F.count(F.lit(1)).alias("total"),
-                          *[F.count(F.col(c)).alias(c) for c in RECORD_TEXT_COLUMNS])
-        pairs = ", ".join(f"'{c}', `{c}`" for c in RECORD_TEXT_COLUMNS)
-        long = counts.select(F.lit(f"{fam}_raw").alias("table_name"), "total",
-                             F.expr(f"stack({len(RECORD_TEXT_COLUMNS)}, {pairs}) AS (column_name, filled)"))
-        parts.append(long)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "column_name", "filled", "total", (F.col("filled") == 0).alias("empty"))
+    """Per raw table and text column: how many data records fill it, out of how many.
+
+    One pass over all four tables: copies collapse per (family, record id), then one grouped
+    count per family gives every column's fill.
+    """
+    recs = all_raw_records(spark, root).filter(~is_trailer()).dropDuplicates(["family", "record_id"])
+    counts = recs.groupBy("family").agg(F.count(F.lit(1)).alias("total"),
+                                        *[F.count(F.col(c)).alias(c) for c in RECORD_TEXT_COLUMNS])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in RECORD_TEXT_COLUMNS)
+    long = counts.select(F.concat("family", F.lit("_raw")).alias("table_name"), "total",
+                         F.expr(f"stack({len(RECORD_TEXT_COLUMNS)}, {pairs}) AS (column_name, filled)"))
+    return long.select("table_name", "column_name", "filled", "total", (F.col("filled") == 0).alias("empty"))
 
 
 def file_order_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +205,8 @@ def busiest_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per family, the ``k`` area codes with the most landed data records and their share of the family."""
     raw = all_raw_records(spark, root).filter(F.col("geo_area_code").isNotNull() & ~is_trailer())
     recs = raw.select("family", "record_id", "geo_area_code").dropDuplicates(["family", "record_id"])
-    per_area = recs.groupBy("family", "geo_area_code").agg(F.count(F.lit(1)).alias("n_records"))
+    # Written once to the checkpoint folder: both the ranking and the family totals read it.
+    per_area = reliable_checkpoint(recs.groupBy("family", "geo_area_code").agg(F.count(F.lit(1)).alias("n_records")))
     totals = per_area.groupBy("family").agg(F.sum("n_records").alias("_total"))
     top = top_k_per_group(per_area, ["family"], [F.col("n_records").desc(), F.col("geo_area_code").asc()], k)
     # One row per family: a bounded broadcast.
