@@ -8,7 +8,7 @@ area, file or export does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.labels import canonical_indicator
@@ -232,3 +232,26 @@ def export_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.select("export_id", "exported_at", "files", "first_landed", "last_landed",
                       F.coalesce("data_records", F.lit(0)).cast("bigint").alias("data_records"),
                       F.coalesce("areas", F.lit(0)).cast("bigint").alias("areas"))
+
+
+def export_revision_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per export: how many of its competing records open a new cell, repeat the cell's previous value, or revise it.
+
+    Each cell's records are ordered like the winners (export time, line, record id); a record is
+    compared with the one before it in its cell, values null-safely with NaN equal to NaN. A
+    cell holds at most one record per export file, so its window grows with the number of
+    exports, not with the data.
+    """
+    comp = competing_records(spark, root).select(*CELL_KEYS, "record_id", "export_id", "exported_at", "line_no",
+                                                 "value").dropDuplicates(["family", "record_id"])
+    w = Window.partitionBy(*CELL_KEYS).orderBy("exported_at", "line_no", "record_id")
+    prev = F.lag("value").over(w)
+    first = F.row_number().over(w) == 1
+    kind = F.when(first, "new").when(F.col("value").eqNullSafe(prev), "same").otherwise("revised")
+    marked = comp.withColumn("kind", kind)
+    out = marked.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("kind") == "new", 1)).alias("new_cells"),
+        F.count(F.when(F.col("kind") == "same", 1)).alias("repeated"),
+        F.count(F.when(F.col("kind") == "revised", 1)).alias("revised"))
+    return out.withColumn("revised_share", F.col("revised") / F.col("records"))

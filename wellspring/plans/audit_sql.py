@@ -195,3 +195,24 @@ SELECT e.export_id, e.exported_at, e.files, e.first_landed, e.last_landed,
     CAST(coalesce(p.data_records, 0) AS BIGINT) AS data_records, CAST(coalesce(p.areas, 0) AS BIGINT) AS areas
 FROM exports e LEFT JOIN per_export p ON e.export_id = p.export_id
 """
+
+# Per export: records opening a new cell, repeating the previous value of their cell, or revising it.
+EXPORT_REVISION_RATES_SQL = CELLS_CTE + """,
+recs AS (
+    SELECT DISTINCT family, area_code, category, year, record_id, export_id, exported_at, line_no, value
+    FROM competing
+),
+marked AS (
+    SELECT *,
+        row_number() OVER w AS rn,
+        lag(value) OVER w AS prev
+    FROM recs
+    WINDOW w AS (PARTITION BY family, area_code, category, year ORDER BY exported_at, line_no, record_id)
+)
+SELECT export_id, count(*) AS records,
+    count(*) FILTER (WHERE rn = 1) AS new_cells,
+    count(*) FILTER (WHERE rn > 1 AND value IS NOT DISTINCT FROM prev) AS repeated,
+    count(*) FILTER (WHERE rn > 1 AND value IS DISTINCT FROM prev) AS revised,
+    count(*) FILTER (WHERE rn > 1 AND value IS DISTINCT FROM prev) / count(*) AS revised_share
+FROM marked GROUP BY export_id
+"""
