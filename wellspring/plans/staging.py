@@ -104,18 +104,22 @@ def file_times(spark: SparkSession, root: str, as_of=None, files: DataFrame | No
 
 def competing_records(spark: SparkSession, root: str, families: Sequence[str] = FAMILIES,
                       as_of=None, files: DataFrame | None = None, raw: DataFrame | None = None,
-                      files_bounded: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+                      files_bounded: bool = False, extra: Sequence[str] = (),
+                      file_names: Sequence[str] | None = None) -> DataFrame:
     """Records that compete for cells, with their file's export and landing times.
 
     ``files`` restricts the job to some landed files (for example one export); ``raw``
     supplies landed records directly (for example a streaming micro-batch) with a
     ``family`` column. ``files_bounded`` says the caller knows ``files`` is small (the
     files of a few exports), so it is broadcast without counting it first. ``extra`` names
-    landed text columns to carry along.
+    landed text columns to carry along. ``file_names`` (a short list) is pushed into the raw
+    scans as an ``IN`` filter, so row groups of other files are skipped.
     """
     parts = []
     for fam in families:
         src = raw.filter(F.col("family") == fam) if raw is not None else raw_records(spark, root, fam)
+        if file_names is not None:
+            src = src.filter(F.col("file_name").isin(list(file_names)))
         parts.append(_family_rule(src, fam, extra))
     comp = parts[0]
     for p in parts[1:]:
