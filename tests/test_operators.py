@@ -138,3 +138,17 @@ def test_joins_and_series_helpers(spark):
     assert [round(r.avg_annual_growth_rate, 6) for r in cg] == [0.0, 25.0]
     shares = with_shares(spark.createDataFrame([(1.0, 4.0, 0.0)], "a double, t double, z double"), ["a"], "t")
     assert shares.first().a_percentage == 25.0
+
+
+def test_keyed_run_equals_per_area_runs(spark, test_data):
+    from wellspring.plans.analysis import access_analysis_from
+    from wellspring.plans.ingest import ingest_access
+
+    long = ingest_access(spark, f"{test_data}/sf0.001").cache()
+    full = access_analysis_from(long)
+    areas = [r.area_code for r in long.select("area_code").distinct().orderBy("area_code").limit(3).collect()]
+    for area in areas:
+        alone = sorted(map(tuple, access_analysis_from(long.filter(F.col("area_code") == area)).collect()))
+        keyed = sorted(map(tuple, full.filter(F.col("area_code") == area).collect()))
+        assert alone == keyed
+    long.unpersist()

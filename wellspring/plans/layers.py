@@ -215,11 +215,14 @@ WITHDRAWAL_REPORT_COLUMNS = ("area_code", "year", "agricultural_water_withdrawal
 
 def withdrawal_period_report(spark: SparkSession, root: str, layers: Layers | None = None,
                              start: int = 2000, end: int = 2022) -> DataFrame:
-    """The published withdrawal report: two sector volumes and the municipal share for ``start``–``end``."""
+    """The published withdrawal report: two sector volumes and the municipal share for ``start``–``end``.
+
+    Publishes the withdrawal analysis of the landing zone at ``root`` first, then reads only the
+    year partitions in range from the published table.
+    """
     lay = _layers(spark, layers)
     name = lay.presentation("withdrawl_analysis")[0]
-    if not spark.catalog.tableExists(name):
-        publish_withdrawal_analysis(spark, root, lay)
+    publish_withdrawal_analysis(spark, root, lay)
     return period_report(spark, name, WITHDRAWAL_REPORT_COLUMNS, "year", start, end)
 
 
