@@ -28,11 +28,3 @@ def newest_wins(df: DataFrame, cell: Sequence[str], order: Sequence[str] = WINNE
     win = F.max(F.struct(*fields)).alias("_w")
     out = df.groupBy(*cell).agg(win)
     return out.select(*cell, "_w.*")
-
-
-def oldest_and_newest(df: DataFrame, cell: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Per cell, the value of the first and of the last record by ``order``."""
-    first = F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    return (df.groupBy(*cell).agg(first.alias("_f"), last.alias("_l"))
-            .select(*cell, F.col("_f._v").alias(f"first_{value}"), F.col("_l._v").alias(f"latest_{value}")))

@@ -92,11 +92,6 @@ def union_all(dfs: Sequence[DataFrame], by_name: bool = False) -> DataFrame:
     return reduce(lambda a, b: a.union(b), dfs)
 
 
-def nan_to_null(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(col), col)
-
-
 def is_counted(c: Column | str) -> Column:
     """A value that is neither null nor NaN."""
     col = F.col(c) if isinstance(c, str) else c

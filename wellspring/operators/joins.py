@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -57,15 +57,12 @@ def enrich(df: DataFrame, others: Sequence[tuple[DataFrame, Sequence[str] | str]
 def attach_scalars(df: DataFrame, *summaries: DataFrame) -> DataFrame:
     """Repeat one-row summaries on every detail row.
 
-    Each summary is an aggregate without grouping keys, so it has exactly one row
-    and broadcasting it is bounded.
+    Each summary is an aggregate without grouping keys, so it has exactly one row; that row
+    is read once and its values become typed literals, so no join is needed at all.
     """
     out = df
     for s in summaries:
-        out = out.crossJoin(F.broadcast(s))
+        row = s.first()
+        values = {f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in s.schema.fields}
+        out = out.withColumns(values)
     return out
-
-
-def equal_or_both_null(a: Column, b: Column) -> Column:
-    """Null-safe equality in which NaN equals NaN."""
-    return a.eqNullSafe(b)

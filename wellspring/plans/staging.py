@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wellspring.functions.labels import canonical_indicator, classify, file_label
 from wellspring.functions.parse import parse_number, parse_value, parse_year, round_measure
 from wellspring.operators.joins import join_small
-from wellspring.sources.landing import FAMILIES, RECORD_COLUMNS, all_raw_records, export_files, is_trailer, raw_records
+from wellspring.sources.landing import FAMILIES, all_raw_records, export_files, is_trailer, raw_records
 
 CELL_KEYS: tuple[str, ...] = ("family", "area_code", "category", "year")
 COMPETING_COLUMNS: tuple[str, ...] = (
@@ -133,7 +133,3 @@ def competing_records(spark: SparkSession, root: str, families: Sequence[str] =
     timed = timed.filter(~is_access | (F.col("file_label") != ""))
     timed = timed.withColumn("category", F.when(is_access, F.col("file_label")).otherwise(F.col("category")))
     return timed.drop("file_label")
-
-
-def family_records(spark: SparkSession, root: str, family: str) -> DataFrame:
-    return raw_records(spark, root, family).select(*RECORD_COLUMNS)
