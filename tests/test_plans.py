@@ -43,3 +43,19 @@ def test_period_report_prunes_year_partitions(spark, test_data):
     assert years and min(years) >= 2000 and max(years) <= 2022
     rows = [(r.area_code, r.year) for r in df.collect()]
     assert rows == sorted(rows)
+
+
+def test_file_register_broadcast_only_within_its_limit(spark, test_data):
+    root = f"{test_data}/sf0.001"
+    assert "BroadcastHashJoin" in plan_text(ingest.unified_series(spark, root))
+    spark.conf.set("wellspring.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(ingest.unified_series(spark, root))
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert ingest.unified_series(spark, root).count() > 0
+    finally:
+        spark.conf.unset("wellspring.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
