@@ -82,7 +82,7 @@ def _counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "lang").mapInArrow(run, "lang string, buckets binary, shares binary")
 
 
-def train(labelled: DataFrame, sample: int = 1000, dimensions: int = 16, epochs: int = 8, rate: float = 20.0,
+def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs: int = 8, rate: float = 20.0,
           missed: float = 0.001, certain: float = 0.4, seed: int = 0) -> LanguageModel | None:
     """Fit a model to the columns ``text`` and ``lang``; None if no row has both.
 
@@ -119,7 +119,7 @@ def train(labelled: DataFrame, sample: int = 1000, dimensions: int = 16, epochs:
             weights -= 0.05 * step * np.outer(x, wrong)
             bias -= 0.001 * step * wrong
             table[buckets[i]] -= step * np.outer(shares[i], back)
-    model = LanguageModel(languages, table @ weights, bias)
+    model = LanguageModel(languages, (table @ weights).astype(np.float32), bias)
     if len(held):
         raw = np.stack([shares[i] @ model.logits[buckets[i]] + bias for i in held])
         rows_, right = np.arange(len(held)), classes[held]

@@ -90,8 +90,8 @@ def training_samples(docs: DataFrame, sample: int = 2000) -> DataFrame:
     names = words.select(F.explode(F.transform("words", name)).alias("value"), F.lit(False).alias("random"))
     digest = F.sha2("text", 256)
     pattern, group, _ = SHAPES["assign"]
-    random = F.concat(F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(digest, 512)))),
-                      F.regexp_extract_all("text", F.lit(pattern), F.lit(group)))
+    strings = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.base64(F.unhex(F.sha2(F.concat(digest, i.cast("string")), 256))))
+    random = F.concat(F.array(digest), strings, F.regexp_extract_all("text", F.lit(pattern), F.lit(group)))
     return names.union(drawn.select(F.explode(random).alias("value"), F.lit(True).alias("random")))
 
 

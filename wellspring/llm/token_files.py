@@ -27,21 +27,21 @@ from wellspring.session import checkpoint_root, reliable_checkpoint
 END_ID = 1
 PARTS = "part long, file string, n_docs long, n_tokens long, width int"
 #: Words and pieces that a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 class _Pieces(dict):
-    """Token ids of the pieces that a tokenizer splits text into, looked up in its model once."""
+    """Token ids, as bytes, of the pieces that a tokenizer splits text into, looked up in its model once."""
 
-    def __init__(self, model) -> None:
+    def __init__(self, model, kind: np.dtype) -> None:
         super().__init__()
-        self.model = model
+        self.model, self.kind = model, kind
 
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= REMEMBERED:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED // 2:
             self.clear()
-        self[piece] = ids = [t.id for t in self.model.tokenize(piece)]
-        return ids
+        self[piece] = encoded = np.array([t.id for t in self.model.tokenize(piece)], self.kind).tobytes()
+        return encoded
 
 
 class WordEncoder(dict):
@@ -54,20 +54,20 @@ class WordEncoder(dict):
     def __init__(self, tokenizer: Tokenizer, width: int) -> None:
         super().__init__()
         self.tokenizer, self.type = tokenizer, np.dtype(f"<u{width}")
-        self.pieces = _Pieces(tokenizer.model)
+        self.pieces = _Pieces(tokenizer.model, self.type)
         added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.added.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            encoded = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
         else:
             normalized = self.tokenizer.normalizer.normalize_str(text)
-            ids = [i for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized) for i in self.pieces[piece]]
+            encoded = b"".join(self.pieces[piece] for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = encoded = np.array(ids, self.type).tobytes()
+        self[word] = encoded
         return encoded
 
     def encode(self, text: str) -> bytes:
