@@ -3,7 +3,8 @@
 A text is a sequence of units: bytes, or words as 64-bit hashes. Its windows of ``length`` units are not compared one
 by one. Each window has an anchor, the sub-sequence of ``gram`` units with the smallest hash in it, so equal windows
 have equal anchors; neighbouring windows with one anchor form a span. Spans are compared as wholes first, which settles
-copied text, and only where different spans share an anchor are their windows compared one by one.
+copied text. Different spans can only share a window if they also agree on one side of the anchor, half way to the end
+of a window or more; where they do, their windows are compared one by one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wellspring.llm.text import mixed, prefix_sums, range_hashes, slices
 from wellspring.session import reliable_checkpoint
@@ -20,7 +21,9 @@ from wellspring.session import reliable_checkpoint
 #: A slice's text as symbols, one for each unit, with the offsets of its documents.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 PLACE_BITS = np.uint64(28)
-RUN = "array<struct<at:long,n:long>>"
+#: A span's place in one long: first window, number of windows (6 bits), and 13 bits on each side of the anchor.
+SIDE_BITS = 13
+MOST_WINDOWS = 63
 
 
 def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
@@ -38,7 +41,7 @@ def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
 
 
 def spans(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Document, first window, number of windows, anchor hash and content hash of every span of a slice."""
+    """Document, first window, packed place, anchor hash and content hash of every span of a slice."""
     if len(symbols) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     sums = prefix_sums(symbols)
@@ -52,8 +55,16 @@ def spans(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
     anchor, document = anchors[inside], of[inside]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(document) != 0)]))
     n = np.diff(np.append(new, len(inside)))
-    at = inside[new]
-    return document[new], at - offsets[document[new]], n, grams[anchor[new]], range_hashes(sums, at, at + n - 1 + length)
+    at, middle, document = inside[new], anchor[new], document[new]
+    content = range_hashes(sums, at, at + n - 1 + length)
+    # Of the units of a window beside its anchor, at least half lie on one side.
+    half = -(-(length - gram) // 2)
+    place = (at - offsets[document]) << 6 | n
+    for first, last in ((middle - half, middle + gram), (middle, middle + gram + half)):
+        whole = (first >= offsets[document]) & (last <= offsets[document + 1])
+        side = range_hashes(sums, np.where(whole, first, at), np.where(whole, last, at + n - 1 + length))
+        place = place << SIDE_BITS | (side >> np.uint64(64 - SIDE_BITS)).astype(np.int64)
+    return document, at - offsets[document], place, grams[middle], content
 
 
 def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
@@ -61,7 +72,7 @@ def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                document, at, n, anchor, content = spans(*units(data, offsets), length, gram)
+                document, at, place, anchor, content = spans(*units(data, offsets), length, gram)
                 ids = rows.column(0).to_numpy(zero_copy_only=False)[document]
                 order = np.lexsort((ids, content))
                 fresh = np.concatenate([[True], np.diff(content[order]) != 0]) if len(order) else np.zeros(0, bool)
@@ -74,7 +85,7 @@ def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: b
                 alone = mixed(content + mixed(ids.astype(np.uint64) + mixed(at.astype(np.uint64))))
                 anchor, content = np.where(spare, alone, anchor), np.where(spare, alone, content)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids, at << 20 | np.minimum(n, (1 << 20) - 1), anchor.view(np.int64), content.view(np.int64), sure)],
+                    [pa.array(x) for x in (ids, place, anchor.view(np.int64), content.view(np.int64), sure)],
                     ["doc_id", "place", "anchor", "content", "sure"])
 
     return docs.mapInArrow(run, "doc_id long, place long, anchor long, content long, sure boolean")
@@ -110,14 +121,23 @@ def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earl
     All spans are shuffled once, by anchor. Equal spans within a slice of a task are reduced to one before that, so a
     passage in a third of all documents is no heavier than others.
     """
-    rows = _span_rows(docs, units, length, gram, earlier).repartition("anchor")
-    same, related = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
+    gram = max(gram, length + 1 - MOST_WINDOWS)
+    side = (1 << SIDE_BITS) - 1
+    rows = (_span_rows(docs, units, length, gram, earlier).repartition("anchor")
+            .withColumn("left", F.shiftright("place", SIDE_BITS).bitwiseAND(side)).withColumn("right", F.col("place").bitwiseAND(side)))
+    same = Window.partitionBy("anchor", "content")
+
+    def related(on: str) -> Column:
+        window = Window.partitionBy("anchor", on)
+        return F.min("content").over(window) < F.max("content").over(window)
+
     rows = (rows.withColumn("first_id", F.min("doc_id").over(same))
             .withColumn("others", F.lit(False) if earlier else F.count("*").over(same) > 1)
-            .withColumn("open", (F.min("content").over(related) < F.max("content").over(related)) & (F.col("doc_id") == F.col("first_id")))
+            .withColumn("open", (related("left") | related("right")) & (F.col("doc_id") == F.col("first_id")))
             .withColumn("sure", F.col("sure") | F.col("others") | (F.lit(earlier) & (F.col("doc_id") > F.col("first_id"))))
             .where("sure or open"))
-    run = F.struct(F.shiftright("place", 20).alias("at"), F.col("place").bitwiseAND((1 << 20) - 1).alias("n"))
+    run = F.struct(F.shiftright("place", 2 * SIDE_BITS + 6).alias("at"),
+                   F.shiftright("place", 2 * SIDE_BITS).bitwiseAND(MOST_WINDOWS).alias("n"))
     marks = reliable_checkpoint(rows.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(F.col("open"), run)).alias("open")))
     opened = docs.join(marks.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
