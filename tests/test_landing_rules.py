@@ -1,11 +1,15 @@
 """Cell rules on a tiny landing zone: filters, labels, newest-wins, copies and late files."""
 
+import datetime as dt
 import math
 
 import pytest
 
 from tests.zone import write_zone
+from wellspring.functions.labels import canonical_indicator
+from wellspring.functions.measures import year_to_date
 from wellspring.plans import audit, ingest, staging
+from wellspring.sources.files import read_csv
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +90,17 @@ def test_area_spellings_ignore_case_padding_and_unicode_form(spark):
     df = spark.createDataFrame([(n, canonical) for n in names], "n string, c string")
     got = [r.m for r in df.select(same_name(F.col("n"), F.col("c")).alias("m")).collect()]
     assert got == [True, True, True, False, False]
+
+
+def test_dirty_text_beyond_the_usual(spark):
+    """Made-up labels, years and names with white space, numbers and Unicode forms that are easy to get wrong."""
+    rows = [("\tTotal water WITHDRAWAL\n", 2_000_000_000, "\u00a0A\u030angermanland ", "ångermanland"), ("Total", 2001, "\uff46in", "fin")]
+    df = spark.createDataFrame(rows, "label string, year int, name string, canonical string")
+    got = df.select(canonical_indicator("label"), year_to_date("year"), audit.same_name(df.name, df.canonical)).collect()
+    assert [tuple(r) for r in got] == [("Total water withdrawal", None, True), (None, dt.date(2001, 1, 1), False)]
+
+
+def test_quoted_csv_text(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('x,y\n"he said ""hi"", ok","two\nlines"\n')
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/a.csv").collect()] == [('he said "hi", ok', "two\nlines")]

@@ -42,6 +42,17 @@ def test_ingest_stream_survives_restart(spark, scratch):
     assert rejected == spark.read.parquet(args["quarantine"]).count() > 0
 
 
+def test_records_wait_for_their_file_to_be_registered(spark, scratch):
+    zone = write_zone(spark, f"{scratch}/zone")
+    files = spark.read.parquet(f"{zone}/export_files.parquet")
+    args = dict(landing_dir=f"{scratch}/landing", store=f"{scratch}/store", quarantine=f"{scratch}/quarantine",
+                checkpoint=f"{scratch}/ckpt")
+    _land(spark, zone, args["landing_dir"], [r.file_name for r in files.collect()])
+    landings.stream_ingest_exports(spark, files=files.filter("file_id > 3"), **args)
+    out = landings.stream_ingest_exports(spark, files=files, **args)
+    pd.testing.assert_frame_equal(_sorted(out, KEYS), _sorted(ingest.unified_series(spark, zone), KEYS), check_dtype=False)
+
+
 def test_daily_landings_count_each_file_once(spark, scratch):
     zone = write_zone(spark, f"{scratch}/zone")
     files = spark.read.parquet(f"{zone}/export_files.parquet")

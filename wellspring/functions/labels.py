@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellspring.functions.parse import clean_text
+
 # Sector rules for water-stress portal levels: substring (case-sensitive) and its sector,
 # tried in this order; the first match wins.
 SECTOR_RULES: tuple[tuple[str, str], ...] = (
@@ -58,8 +60,8 @@ def classify(c: Column | str, rules: Sequence[tuple[str, str]] = SECTOR_RULES,
 
 
 def canonical_indicator(c: Column | str, names: Sequence[str] = WITHDRAWAL_INDICATORS) -> Column:
-    """The canonical name matching the text ignoring case and surrounding space; null when none does."""
-    col = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    """The canonical name matching the text ignoring case and surrounding white space; null when none does."""
+    col = F.lower(clean_text(c))
     expr = None
     for name in names:
         cond = col == name.lower()

@@ -14,8 +14,9 @@ def _col(c: Column | str) -> Column:
 
 
 def year_to_date(c: Column | str) -> Column:
-    """1 January of an integer (or integer-text) year."""
-    return F.make_date(_col(c).try_cast("int"), F.lit(1), F.lit(1))
+    """1 January of an integer (or integer-text) year; null for a number of more than four digits, which is no year."""
+    year = _col(c).try_cast("int")
+    return F.make_date(F.when(year.between(-9999, 9999), year), F.lit(1), F.lit(1))
 
 
 def component_total(cols: Sequence[Column | str]) -> Column:

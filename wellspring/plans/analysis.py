@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellspring.functions.measures import safe_pct_change, share_of_total
+from wellspring.functions.measures import safe_pct_change, share_of_total, year_to_date
 from wellspring.operators.series import baseline, compound_growth
 from wellspring.plans.ingest import STRESS_MEASURES, ingest_access, ingest_service, ingest_stress, ingest_withdrawal
 
@@ -86,7 +86,7 @@ def service_analysis_from(service: DataFrame, start: int = SERVICE_START, end: i
     })
     return out.select(
         "area_code",
-        F.make_date(F.col("year"), F.lit(1), F.lit(1)).alias("year"),
+        year_to_date("year").alias("year"),
         v.alias("service_percentage"),
         (v - F.col("_prev")).alias("yoy_change"),
         compound_growth(v, F.col("_first"), periods).alias("avg_annual_growth_rate"),

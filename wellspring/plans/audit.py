@@ -8,6 +8,7 @@ area, file or export does not pile up in one task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,12 +91,16 @@ def header_layout_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def same_name(name: Column, canonical: Column) -> Column:
-    """Names equal once trimmed of surrounding white space, ignoring case and Unicode normal form.
+    """Names equal in Unicode composed form (NFC), trimmed of surrounding white space and case-folded.
 
-    Compared under the case-insensitive Unicode collation, which treats canonically equivalent
-    spellings (composed or decomposed accents) as equal while accents themselves still count.
+    Spark has no function for Unicode forms, so this compares in Arrow batches; use it on distinct names.
     """
-    return clean_text(name) == F.collate(clean_text(canonical), "UNICODE_CI")
+    @F.pandas_udf("boolean")
+    def same(a: pd.Series, b: pd.Series) -> pd.Series:
+        plain = lambda names: names.fillna("").str.normalize("NFC").str.strip().map(str.casefold)
+        return plain(a) == plain(b)
+
+    return same(name, canonical)
 
 
 def area_reference_check(spark: SparkSession, root: str) -> DataFrame:
@@ -115,10 +120,11 @@ def area_reference_check(spark: SparkSession, root: str) -> DataFrame:
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per raw table and text column: how many data records fill it, out of how many.
 
-    One pass over all four tables: copies collapse per (family, record id), then one grouped
+    One pass over all four tables: texts become flags, copies collapse, then one grouped
     count per family gives every column's fill.
     """
-    recs = all_raw_records(spark, root).filter(~is_trailer()).dropDuplicates(["family", "record_id"])
+    filled = [F.when(F.col(c).isNotNull(), 1).alias(c) for c in RECORD_TEXT_COLUMNS]
+    recs = all_raw_records(spark, root).filter(~is_trailer()).select("family", "record_id", *filled).distinct()
     counts = recs.groupBy("family").agg(F.count(F.lit(1)).alias("total"),
                                         *[F.count(F.col(c)).alias(c) for c in RECORD_TEXT_COLUMNS])
     pairs = ", ".join(f"'{c}', `{c}`" for c in RECORD_TEXT_COLUMNS)

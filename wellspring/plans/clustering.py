@@ -1,7 +1,7 @@
 """Grouping areas by the shape of their rural and urban access trajectories.
 
 Each area with enough rural and urban years is described by the least-squares
-line of each series over the analysis period: its level at the start year and its
+line of each series over all its years: its level at the start year and its
 yearly slope. The four features are standardised and clustered with k-means in
 Spark ML, so both the feature extraction (one aggregate) and the clustering are
 distributed.
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from wellspring.plans.ingest import ingest_access
 from wellspring.session import reliable_checkpoint
 
-START, END, MIN_YEARS = 2000, 2022, 3
+START, MIN_YEARS = 2000, 3
 FEATURES = ("rural_start", "rural_slope", "urban_start", "urban_slope")
 
 
-def trajectory_features(long: DataFrame, start: int = START, end: int = END, min_years: int = MIN_YEARS) -> DataFrame:
-    """Per area: start level and slope of the rural and the urban line over ``start``–``end``."""
+def trajectory_features(long: DataFrame, start: int = START, min_years: int = MIN_YEARS) -> DataFrame:
+    """Per area: level in the year ``start`` and slope of the rural and the urban line over all its years.
+
+    The features of an area with fewer than ``min_years`` rural or urban years are null.
+    """
     df = long.filter(F.col("area_type").isin("rural", "urban")).withColumn("yr", F.year("year"))
-    df = df.filter(F.col("yr").between(start, end))
     aggs = []
     for kind in ("rural", "urban"):
         y = F.when(F.col("area_type") == kind, F.col("access_percentage"))
@@ -33,25 +35,31 @@ def trajectory_features(long: DataFrame, start: int = START, end: int = END, min
         aggs += [F.regr_count(y, x).alias(f"{kind}_n"), F.regr_slope(y, x).alias(f"{kind}_slope"),
                  F.regr_intercept(y, x).alias(f"{kind}_b")]
     fit = df.groupBy("area_code").agg(*aggs)
-    fit = fit.filter((F.col("rural_n") >= min_years) & (F.col("urban_n") >= min_years))
-    return fit.select("area_code",
-                      (F.col("rural_b") + F.col("rural_slope") * start).alias("rural_start"), "rural_slope",
-                      (F.col("urban_b") + F.col("urban_slope") * start).alias("urban_start"), "urban_slope")
+    enough = (F.col("rural_n") >= min_years) & (F.col("urban_n") >= min_years)
+    features = {"rural_start": F.col("rural_b") + F.col("rural_slope") * start, "rural_slope": F.col("rural_slope"),
+                "urban_start": F.col("urban_b") + F.col("urban_slope") * start, "urban_slope": F.col("urban_slope")}
+    return fit.select("area_code", *(F.when(enough, c).alias(name) for name, c in features.items()))
 
 
 def cluster_trajectories(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """k-means over standardised trajectory features; one row per area with its cluster and features."""
+    """k-means over standardised trajectory features; one row per area with its cluster and features.
+
+    An area without features has no cluster.
+    """
+    known = features.dropna(subset=list(FEATURES))
+    if known.isEmpty():
+        return features.select("area_code", F.lit(None).cast("int").alias("cluster"), *FEATURES)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
-    model = pipe.fit(features)
-    out = model.transform(features)
-    return out.select("area_code", F.col("cluster").cast("int"), *FEATURES)
+    found = pipe.fit(known).transform(known).select("area_code", F.col("cluster").cast("int"), *FEATURES)
+    unknown = features.filter(F.greatest(*(F.col(f).isNull() for f in FEATURES)))
+    return found.unionByName(unknown.withColumn("cluster", F.lit(None).cast("int")))
 
 
 def cluster_access_trajectories(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Areas grouped by how their rural and urban access moved over 2000–2022."""
+    """Areas grouped by how their rural and urban access moved over all reported years."""
     feats = reliable_checkpoint(trajectory_features(ingest_access(spark, root)))
     return cluster_trajectories(feats, k=k)

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.functions.measures import year_to_date
 from wellspring.operators.clean import non_null_counts
 from wellspring.plans.analysis import (
     access_analysis_from, service_analysis_from, stress_analysis_from, withdrawal_analysis_from,
@@ -35,7 +36,7 @@ from wellspring.plans.ingest import (
 from wellspring.plans.staging import competing_records
 from wellspring.session import PRESENTATION_DB, PROCESSED_DB, layer_locations
 from wellspring.sources.catalog import ensure_layer, write_table
-from wellspring.sources.landing import RECORD_TEXT_COLUMNS, is_trailer, raw_records
+from wellspring.sources.landing import RECORD_TEXT_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def land_access(spark: SparkSession, root: str, layers: Layers | None = None) ->
     lay = _layers(spark, layers)
     cells = family_cells(spark, root, "access")
     long = cells.select("area_code", F.col("category").alias("area_type"),
-                        F.make_date("year", F.lit(1), F.lit(1)).alias("year"),
+                        year_to_date("year").alias("year"),
                         F.col("value").alias("access_percentage"))
     written = _write(spark, long, lay.processed("improved_transformed"), lay)
     _write(spark, access_wide(written), lay.processed("improved_pivoted"), lay)
@@ -117,7 +118,7 @@ def land_service(spark: SparkSession, root: str, layers: Layers | None = None) -
     """
     lay = _layers(spark, layers)
     keep = [c for c in RECORD_TEXT_COLUMNS if c not in ("geo_area_code", "year", "value")]
-    data = raw_records(spark, root, "service").filter(~is_trailer())
+    data = competing_records(spark, root, ["service"], extra=keep)
     counts = non_null_counts(data, keep).first()
     empty = [c for c in keep if counts is None or counts[c] == 0]
     # The winner carries its other landed columns, so no join back to the records is needed.
@@ -193,7 +194,7 @@ def publish_withdrawal_analysis(spark: SparkSession, root: str, layers: Layers |
     """Stamp one load time on every row and replace the year-partitioned withdrawal analysis."""
     lay = _layers(spark, layers)
     shares = source if source is not None else land_withdrawal(spark, root, lay)
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     out = withdrawal_analysis_from(shares.select(*WITHDRAWAL_TABLE_COLUMNS), stamp)
     written = _write(spark, out, lay.presentation("withdrawl_analysis"), lay, partition_by=("year",))
     return written.select(*out.columns)

@@ -46,7 +46,7 @@ def typed_staging(spark: SparkSession, root: str, families: Sequence[str] = FAMI
         F.col("geo_area_code").alias("area_code"),
         parse_year("year").alias("year_int"),
         parse_value("value", keep_nan=True).alias("value_num"),
-    ).dropDuplicates(["family", "record_id"])
+    ).distinct()  # copies of a record are equal in every column
     return typed.withColumns({
         "year_ok": F.col("year_int").isNotNull(),
         "value_ok": F.col("value_num").isNotNull(),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wellspring.operators.joins import join_small
 from wellspring.plans.audit import rejection_reason
-from wellspring.plans.incremental import STORE_COLUMNS, merge_cells, read_store
+from wellspring.plans.incremental import merge_cells, read_store
 from wellspring.plans.ingest import winning_cells
 from wellspring.plans.staging import competing_records
 from wellspring.session import checkpoint_root
@@ -126,8 +126,11 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
     """Upsert landed files into the series store as they arrive; returns the store.
 
     Rejected records go to the quarantine folder with their reason; passing records
-    compete for cells, and each micro-batch's winners are merged newest-wins.
+    compete for cells, and each micro-batch's winners are merged newest-wins. Records of a
+    file that is not in the register yet wait beside the store, and are merged by the first
+    run that finds the file registered.
     """
+    waiting = f"{store}_waiting"
     ckpt = checkpoint or stream_checkpoint(spark, "ingest_exports", landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -142,11 +145,28 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
             rej = rej.unionByName(r)
         (rej.dropDuplicates(["family", "record_id"]).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
-        comp = competing_records(spark, root, raw=batch, files=files)
-        merge_cells(spark, winning_cells(comp).select(*STORE_COLUMNS), store)
+        (batch.join(files.select("file_name"), "file_name", "left_anti").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(waiting))
+        merge_cells(spark, winning_cells(competing_records(spark, root, raw=batch, files=files)), store)
         batch.unpersist()
 
     q = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
          .foreachBatch(write_batch).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     _run(q)
+    held = _waiting_records(spark, waiting)
+    if held is not None:
+        found = winning_cells(competing_records(spark, root, raw=held, files=files))
+        missing = found.join(read_store(spark, store).select("file_name").distinct(), "file_name", "left_anti")
+        if not missing.isEmpty():
+            merge_cells(spark, found, store)
     return read_store(spark, store)
+
+
+def _waiting_records(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Records that arrived before their file was registered; None if there never were any."""
+    try:
+        return spark.read.parquet(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return None
