@@ -10,18 +10,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from wellspring.llm.text import byte_sums, documents, prefix_sums, range_hashes, slices, words
 from wellspring.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
-COUNTERS = 1 << 16
+#: Shingles are ranked by how common their class is: the first 16 bits of their hash.
+CLASSES = 1 << 16
+CLASS_SHIFT = np.uint64(48)
+CLASS_REST = np.uint64((1 << 48) - 1)
+#: Lists of lines up to this size are sent to every task instead of shuffling the texts.
+BROADCAST_BYTES = 32 << 20
 
 
-def _line_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Lines of a slice that have a shingle: document, line number, hash of the words, bounds into all shingles; shingles."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lines of a slice that have a shingle: document, line number, hash of the words, first and last word; word sums."""
     breaks = np.flatnonzero(data == 10)
     bounds = np.unique(np.concatenate([offsets, breaks + 1]))
     starts, ends, of = words(data, bounds)
@@ -31,50 +36,79 @@ def _line_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     at = bounds[:-1][long_enough]
     document = np.searchsorted(offsets, at, "right") - 1
     line = np.searchsorted(breaks, at) - np.searchsorted(breaks, offsets[document])
+    return document, line, range_hashes(sums, first, last), first, last, sums
+
+
+def _shingles(first: np.ndarray, last: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of all lines, one line after another, and the line of each."""
     n = last - first - SHINGLE_WORDS + 1
-    edges = np.concatenate([[0], np.cumsum(n)])
-    place = np.repeat(first - edges[:-1], n) + np.arange(edges[-1])
-    return document, line, range_hashes(sums, first, last), edges, range_hashes(sums, place, place + SHINGLE_WORDS)
+    of = np.repeat(np.arange(len(n)), n)
+    place = np.arange(n.sum()) + (first - np.cumsum(n) + n)[of]
+    return range_hashes(sums, place, place + SHINGLE_WORDS), of
+
 
+def _distinct(shingles: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line in ascending order, and the line of each."""
+    shingles = shingles[np.lexsort((shingles, of))]
+    fresh = np.ones(len(of), bool)
+    fresh[1:] = (shingles[1:] != shingles[:-1]) | (of[1:] != of[:-1])
+    return shingles[fresh], of[fresh]
 
-def _frequencies(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur, added up in a fixed number of counters; any order of shingles keeps the join exact."""
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """Ranks of a fixed number of shingle classes, rarest first; any order of shingles keeps the join exact."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(CLASSES, np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch, "text"):
-                total += np.bincount((_line_shingles(data, offsets)[4] >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+                total += np.bincount((_shingles(*_lines(data, offsets)[3:])[0] >> CLASS_SHIFT).astype(np.int64), minlength=CLASSES)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
-
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in docs.mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        counts[row["counter"]] = row["n"]
-    return counts
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "n"])
 
+    counts = np.zeros(CLASSES, np.int64)
+    for row in docs.mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
+        counts[row["class"]] = row["n"]
+    ranks = np.empty(CLASSES, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
+    return ranks
 
-def _prefixes(docs: DataFrame, counts: np.ndarray, similar: float) -> DataFrame:
-    """Every line with a shingle: its place, the hash of its words, its number of shingles, and the rarest of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
+def _places(docs: DataFrame) -> DataFrame:
+    """Every line with a shingle: its document, its number and the hash of its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                document, line, key, edges, shingles = _line_shingles(data, offsets)
-                rarity = shared.value[(shingles >> np.uint64(48)).astype(np.int64)]
-                sizes, kept = [], []
-                for a, b in zip(edges[:-1], edges[1:]):
-                    own, at = np.unique(shingles[a:b], return_index=True)
-                    order = np.lexsort((own, rarity[a:b][at]))
-                    sizes.append(len(own))
-                    kept.append(own[order[:len(own) - int(np.ceil(similar * len(own) - 1e-9)) + 1]])
-                bounds = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-                flat = np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64)
+                document, line, key, *_ = _lines(data, offsets)
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(document)), pa.array(line), pa.array(key.view(np.int64))],
+                                                 ["doc_id", "line", "key"])
+
+    return docs.mapInArrow(run, "doc_id long, line long, key long")
+
+
+def _prefixes(docs: DataFrame, ranks: np.ndarray, similar: float) -> DataFrame:
+    """The rarest shingles of every line as ``token``, each with its position ``at`` among the line's ``n`` shingles.
+
+    Equal lines of one slice are reduced to one, so a line in a third of all documents adds little.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch, "text"):
+                _, _, key, first, last, sums = _lines(data, offsets)
+                key, chosen = np.unique(key, return_index=True)
+                shingles, of = _shingles(first[chosen], last[chosen], sums)
+                # With the rank of its class in place of the class, a shingle sorts by rarity and stays unique.
+                tokens, of = _distinct(shared.value[(shingles >> CLASS_SHIFT).astype(np.int64)] << CLASS_SHIFT | shingles & CLASS_REST, of)
+                n = np.bincount(of, minlength=len(key))
+                at = np.arange(len(of)) - (np.cumsum(n) - n)[of]
+                kept = at <= (n - np.ceil(similar * n - 1e-9))[of]
+                of = of[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(document)), pa.array(line), pa.array(key.view(np.int64)), pa.array(sizes, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["doc_id", "line", "key", "n", "prefix"])
+                    [pa.array(tokens[kept].view(np.int64)), pa.array(key[of].view(np.int64)), pa.array(n[of].astype(np.int32)),
+                     pa.array(at[kept].astype(np.int32))], ["token", "key", "n", "at"])
 
-    return docs.mapInArrow(run, "doc_id long, line long, key long, n long, prefix array<long>")
+    return docs.mapInArrow(run, "token long, key long, n int, at int")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -82,15 +116,26 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                document, line, key, edges, shingles = _line_shingles(data, offsets)
-                wanted = [set(x) for x in rows.column(2).to_pylist()]
-                chosen = [i for i, (d, x) in enumerate(zip(document.tolist(), line.tolist())) if x in wanted[d]]
-                sets = [np.unique(shingles[edges[i]:edges[i + 1]]).view(np.int64) for i in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(key[chosen].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+                document, line, key, first, last, sums = _lines(data, offsets)
+                lists = rows.column(2)
+                wanted = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())) << 32 | lists.flatten().to_numpy()
+                chosen = np.flatnonzero(np.isin(document << 32 | line, wanted))
+                shingles, of = _distinct(*_shingles(first[chosen], last[chosen], sums))
+                bounds = np.searchsorted(of, np.arange(len(chosen) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[chosen].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(shingles.view(np.int64)))],
+                    ["key", "shingles"])
 
     return docs.mapInArrow(run, "key long, shingles array<long>")
 
 
+def _with_lines(docs: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+    """Documents with an array ``lines`` of the line numbers in ``lines``; texts are only shuffled if those are many."""
+    lists = reliable_checkpoint(lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+    size = lists.agg(F.sum(F.size("lines") * 8 + 48)).first()[0] or 0
+    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc_id", how).select("doc_id", "text", "lines")
+
+
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats an earlier one; ``docs`` has unique, non-null ids.
 
@@ -101,13 +146,16 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     earliest of them only, which settles variants of one line without pairing them all; those still unlike any earlier
     line are then compared to every earlier line that shares the shingle.
     """
-    lines = reliable_checkpoint(_prefixes(docs, _frequencies(docs), similar))
-    sets = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    tokens = sets.select("key", "first", "n", F.posexplode("prefix").alias("at", "token"))
-    groups = tokens.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("top"), F.count("*").alias("members")).where("members > 1")
-    tokens = reliable_checkpoint(tokens.join(groups.drop("members"), "token"))
-    places = tokens.select("first.doc_id", "first.line").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    shingles = reliable_checkpoint(_shingle_sets(docs.join(places, "doc_id").select("doc_id", "text", "lines")).dropDuplicates(["key"]))
+    places = reliable_checkpoint(_places(docs))
+    firsts = reliable_checkpoint(places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")))
+    same = Window.partitionBy("token")
+    tokens = (_prefixes(docs, _rarity(docs), similar).withColumn("low", F.min("key").over(same)).withColumn("high", F.max("key").over(same))
+              .where("low < high").select("token", "key", "n", "at").distinct().join(firsts.drop("copies"), "key"))
+    tokens = reliable_checkpoint(tokens)
+    groups = tokens.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("top"))
+    with_top = tokens.join(groups, "token").where("key <> top.key")
+    wanted = tokens.select("first.doc_id", "first.line").distinct()
+    shingles = reliable_checkpoint(_shingle_sets(_with_lines(docs, wanted, "inner")).dropDuplicates(["key"]))
 
     def possible(n, m, at, other):
         # The shingles before a shared one are rarer and not shared before it, so what is left bounds the overlap.
@@ -120,15 +168,14 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         return (pairs.distinct().join(left, "earlier").join(right, "key")
                 .where(shared >= similar * (F.size("x") + F.size("y") - shared) - 1e-9).select("key").distinct())
 
-    with_top = tokens.where("key <> top.key").select("key", F.col("top.key").alias("earlier"))
-    settled = reliable_checkpoint(repeats(with_top))
-    open_lines = tokens.where("key <> top.key").join(settled, "key", "left_anti")
-    others = tokens.where("key <> top.key").select("token", F.col("key").alias("earlier"), F.col("first").alias("before"), F.col("n").alias("m"), F.col("at").alias("other"))
+    near_top = with_top.where(possible(F.col("n"), F.col("top.n"), F.col("at"), F.col("top.at")))
+    settled = reliable_checkpoint(repeats(near_top.select("key", F.col("top.key").alias("earlier"))))
+    open_lines = with_top.drop("top").join(settled, "key", "left_anti")
+    others = with_top.select("token", F.col("key").alias("earlier"), F.col("first").alias("before"), F.col("n").alias("m"), F.col("at").alias("other"))
     pairs = open_lines.join(others, "token").where((F.col("before") < F.col("first")) & possible(F.col("n"), F.col("m"), F.col("at"), F.col("other")))
     gone = settled.union(repeats(pairs.select("key", "earlier"))).withColumn("gone", F.lit(True))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
     marked = firsts.join(gone, "key", "left").where("copies > 1 or gone")
-    return (lines.select("key", "doc_id", "line").join(marked, "key")
+    return (places.join(marked, "key")
             .where(F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
 
 
@@ -139,9 +186,8 @@ def without_repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     empty line. Lines end at line feeds.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    gone = repeated_lines(docs, similar).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
-    lines = F.split("text", "\n", -1)
-    rows = docs.join(gone, "doc_id", "left").select("doc_id", lines.alias("lines"), F.coalesce("gone", F.array().cast("array<long>")).alias("gone"))
+    rows = _with_lines(docs, repeated_lines(docs, similar), "left")
+    rows = rows.select("doc_id", F.split("text", "\n", -1).alias("lines"), F.coalesce("lines", F.array().cast("array<long>")).alias("gone"))
     kept = F.filter("lines", lambda x, i: ~F.array_contains("gone", i.cast("long")))
     return rows.select("doc_id", F.array_join(kept, "\n").alias("kept_text"), F.size("lines").cast("long").alias("n_lines"),
                        F.size("gone").cast("long").alias("n_removed"))
