@@ -74,19 +74,27 @@ def _rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """Every line with a shingle: its document, its number and the hash of its words."""
+    """Every line with a shingle: document, number, hash of its words, and a summary of its shingles.
+
+    The summary is their number ``n`` and 64 ``bits``, the parities of how many of them fall on each bit. Bits that differ
+    between two lines stand for at least as many shingles that only one of them has.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                document, line, key, *_ = _lines(data, offsets)
-                yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(document)), pa.array(line), pa.array(key.view(np.int64))],
-                                                 ["doc_id", "line", "key"])
+                document, line, key, first, last, sums = _lines(data, offsets)
+                shingles, of = _distinct(*_shingles(first, last, sums))
+                n = np.bincount(of, minlength=len(key))
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (shingles & np.uint64(63)), np.cumsum(n) - n) if len(key) else shingles
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(document)), *(pa.array(x) for x in (line, key.view(np.int64), n, bits.view(np.int64)))],
+                    ["doc_id", "line", "key", "n", "bits"])
 
-    return docs.mapInArrow(run, "doc_id long, line long, key long")
+    return docs.mapInArrow(run, "doc_id long, line long, key long, n long, bits long")
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, similar: float) -> DataFrame:
-    """The rarest shingles of every line as ``token``, each with its position ``at`` among the line's ``n`` shingles.
+    """The rarest shingles of every line as ``token``, each with its position ``at`` among the line's shingles.
 
     Equal lines of one slice are reduced to one, so a line in a third of all documents adds little.
     """
@@ -105,10 +113,9 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, similar: float) -> DataFrame:
                 kept = at <= (n - np.ceil(similar * n - 1e-9))[of]
                 of = of[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[kept].view(np.int64)), pa.array(key[of].view(np.int64)), pa.array(n[of].astype(np.int32)),
-                     pa.array(at[kept].astype(np.int32))], ["token", "key", "n", "at"])
+                    [pa.array(tokens[kept].view(np.int64)), pa.array(key[of].view(np.int64)), pa.array(at[kept])], ["token", "key", "at"])
 
-    return docs.mapInArrow(run, "token long, key long, n int, at int")
+    return docs.mapInArrow(run, "token long, key long, at long")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -147,35 +154,33 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     line are then compared to every earlier line that shares the shingle.
     """
     places = reliable_checkpoint(_places(docs))
-    firsts = reliable_checkpoint(places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")))
+    firsts = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("n").alias("n"), F.min("bits").alias("bits"))
     same = Window.partitionBy("token")
     tokens = (_prefixes(docs, _rarity(docs), similar).withColumn("low", F.min("key").over(same)).withColumn("high", F.max("key").over(same))
-              .where("low < high").select("token", "key", "n", "at").distinct().join(firsts.drop("copies"), "key"))
+              .where("low < high").select("token", "key", "at").distinct().join(firsts, "key")
+              .select("token", F.struct("first", "key", "n", "at", "bits").alias("own")))
     tokens = reliable_checkpoint(tokens)
-    groups = tokens.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("top"))
-    with_top = tokens.join(groups, "token").where("key <> top.key")
-    wanted = tokens.select("first.doc_id", "first.line").distinct()
-    shingles = reliable_checkpoint(_shingle_sets(_with_lines(docs, wanted, "inner")).dropDuplicates(["key"]))
-
-    def possible(n, m, at, other):
-        # The shingles before a shared one are rarer and not shared before it, so what is left bounds the overlap.
-        overlap = F.least(n - at, m - other)
-        return (n >= similar * m - 1e-9) & (m >= similar * n - 1e-9) & (overlap * (1 + similar) >= similar * (n + m) - 1e-9)
+    groups = tokens.groupBy("token").agg(F.min("own").alias("other"))
+    with_top = tokens.join(groups, "token").where("own.key <> other.key")
 
     def repeats(pairs: DataFrame) -> DataFrame:
-        left, right = shingles.toDF("earlier", "x"), shingles.toDF("key", "y")
+        """Keys of the lines ``own`` that are similar to the line ``other`` beside them."""
+        n, m = F.col("own.n"), F.col("other.n")
+        # The shingles before a shared one are rarer and not shared before it, so what is left bounds the overlap.
+        overlap = F.least(n - F.col("own.at"), m - F.col("other.at"), (n + m - F.bit_count(F.col("own.bits").bitwiseXOR(F.col("other.bits")))) / 2)
+        pairs = pairs.where((n >= similar * m - 1e-9) & (m >= similar * n - 1e-9) & (overlap * (1 + similar) >= similar * (n + m) - 1e-9))
+        pairs = reliable_checkpoint(pairs.select("own.key", "own.first", F.col("other.key").alias("earlier"), F.col("other.first").alias("before")).distinct())
+        wanted = pairs.select("first.*").union(pairs.select("before.*")).distinct()
+        shingles = reliable_checkpoint(_shingle_sets(_with_lines(docs, wanted, "inner")))
         shared = F.size(F.array_intersect("x", "y"))
-        return (pairs.distinct().join(left, "earlier").join(right, "key")
-                .where(shared >= similar * (F.size("x") + F.size("y") - shared) - 1e-9).select("key").distinct())
-
-    near_top = with_top.where(possible(F.col("n"), F.col("top.n"), F.col("at"), F.col("top.at")))
-    settled = reliable_checkpoint(repeats(near_top.select("key", F.col("top.key").alias("earlier"))))
-    open_lines = with_top.drop("top").join(settled, "key", "left_anti")
-    others = with_top.select("token", F.col("key").alias("earlier"), F.col("first").alias("before"), F.col("n").alias("m"), F.col("at").alias("other"))
-    pairs = open_lines.join(others, "token").where((F.col("before") < F.col("first")) & possible(F.col("n"), F.col("m"), F.col("at"), F.col("other")))
-    gone = settled.union(repeats(pairs.select("key", "earlier"))).withColumn("gone", F.lit(True))
-    marked = firsts.join(gone, "key", "left").where("copies > 1 or gone")
-    return (places.join(marked, "key")
+        return (pairs.select("key", "earlier").join(shingles.toDF("earlier", "x"), "earlier").join(shingles.toDF("key", "y"), "key")
+                .where(shared * (1 + similar) >= similar * (F.size("x") + F.size("y")) - 1e-9).select("key").distinct())
+
+    settled = reliable_checkpoint(repeats(with_top))
+    others = with_top.select("token", F.col("own").alias("other"))
+    pairs = (with_top.select("token", "own", "own.key").join(settled, "key", "left_anti").join(others, "token").where("other.first < own.first"))
+    gone = settled.union(repeats(pairs)).withColumn("gone", F.lit(True))
+    return (places.join(firsts.select("key", "first").join(gone, "key", "left"), "key")
             .where(F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
 
 
