@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from wellspring.llm.text import byte_sums, documents, prefix_sums, range_hashes, slices, words
+from wellspring.llm.text import byte_sums, documents, prefix_sums, range_hashes, slices, with_lists, words
 from wellspring.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -21,8 +21,6 @@ SIMILAR = 0.8
 CLASSES = 1 << 16
 CLASS_SHIFT = np.uint64(48)
 CLASS_REST = np.uint64((1 << 48) - 1)
-#: Lists of lines up to this size are sent to every task instead of shuffling the texts.
-BROADCAST_BYTES = 32 << 20
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -137,10 +135,8 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _with_lines(docs: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    """Documents with an array ``lines`` of the line numbers in ``lines``; texts are only shuffled if those are many."""
-    lists = reliable_checkpoint(lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
-    size = lists.agg(F.sum(F.size("lines") * 8 + 48)).first()[0] or 0
-    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc_id", how).select("doc_id", "text", "lines")
+    """Documents with an array ``lines`` of the line numbers in ``lines``."""
+    return with_lists(docs, reliable_checkpoint(lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))), "lines", 8, how)
 
 
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:

@@ -45,7 +45,7 @@ def without_repeated_phrases(docs: DataFrame, passage_words: int = PASSAGE_WORDS
                     [rows.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(of)), pa.array(removed, pa.int64())],
                     ["doc_id", "kept_text", "n_words", "n_removed"])
 
-    return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, kept_text string, n_words long, n_removed long")
+    return found.mapInArrow(cut, "doc_id long, kept_text string, n_words long, n_removed long")
 
 
 def phrase_cuts(spark: SparkSession, root: str) -> DataFrame:

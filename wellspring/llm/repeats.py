@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wellspring.llm.text import mixed, prefix_sums, range_hashes, slices
+from wellspring.llm.text import mixed, prefix_sums, range_hashes, slices, with_lists
 from wellspring.session import reliable_checkpoint
 
 #: A slice's text as symbols, one for each unit, with the offsets of its documents.
@@ -111,11 +111,34 @@ def _window_rows(docs: DataFrame, units: Units, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, at long, content long")
 
 
+def _joined(runs: pa.ListArray) -> pa.ListArray:
+    """The same windows in as few runs as possible."""
+    lists = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
+    flat = runs.flatten()
+    # Runs of all lists on one line, far enough apart that those of different lists never touch.
+    first = lists << 32 | flat.field(0).to_numpy()
+    order = np.argsort(first)
+    first, end = first[order], np.maximum.accumulate((first + flat.field(1).to_numpy())[order])
+    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(first)), bool), first[1:] > end[:-1]]))
+    last = np.append(new[1:], len(first))[:len(new)] - 1
+    parts = pa.StructArray.from_arrays([pa.array(first[new] & 0xFFFFFFFF), pa.array(end[last] - first[new])], ["at", "n"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first[new] >> 32, np.arange(len(runs) + 1)).astype(np.int32)), parts)
+
+
+def _with_joined_runs(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``doc_id`` and arrays of runs, with touching runs joined."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(_joined, batch.columns[1:])], batch.schema.names)
+
+    return rows.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} array<struct<at: long, n: long>>" for name in rows.columns[1:])]))
+
+
 def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
-    """Runs of repeated windows per document: ``doc_id`` and ``runs``, an array of the first window and their number.
+    """All documents with their repeated windows in ``runs``, an array of the first window of each run and their number.
 
     With ``earlier``, a window counts if a document with a smaller id holds it too; otherwise if it occurs anywhere
-    else, the same document included. Runs may touch or overlap; documents without any have no row. ``docs`` has the
+    else, the same document included. For documents without any, ``runs`` is null. ``docs`` has the
     columns ``doc_id`` (long, unique, not null) and ``text``.
 
     All spans are shuffled once, by anchor. Equal spans within a slice of a task are reduced to one before that, so a
@@ -138,15 +161,16 @@ def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earl
             .where("sure or open"))
     run = F.struct(F.shiftright("place", 2 * SIDE_BITS + 6).alias("at"),
                    F.shiftright("place", 2 * SIDE_BITS).bitwiseAND(MOST_WINDOWS).alias("n"))
-    marks = reliable_checkpoint(rows.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(F.col("open"), run)).alias("open")))
-    opened = docs.join(marks.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
+    marks = reliable_checkpoint(_with_joined_runs(rows.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(F.col("open"), run)).alias("open"))))
+    opened = with_lists(docs, marks.where(F.size("open") > 0).select("doc_id", "open"), "open", 32, "inner")
     same = Window.partitionBy("content")
     found = F.col("doc_id") > F.min("doc_id").over(same) if earlier else F.count("*").over(same) > 1
     windows = _window_rows(opened, units, length).withColumn("found", found).where("found")
     single = windows.groupBy("doc_id").agg(F.collect_list(F.struct("at", F.lit(1).cast("long").alias("n"))).alias("runs"))
-    return (marks.select("doc_id", "runs").where(F.size("runs") > 0).union(single)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    found = marks.select("doc_id", "runs").where(F.size("runs") > 0).union(single)
+    found = reliable_checkpoint(_with_joined_runs(found.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))))
+    return with_lists(docs, found, "runs", 32, "left")
 
 
 def covered(runs: pa.Array, sizes: np.ndarray, length: int) -> Iterator[np.ndarray]:

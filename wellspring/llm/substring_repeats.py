@@ -46,7 +46,7 @@ def without_earlier_strings(docs: DataFrame, string_bytes: int = STRING_BYTES) -
                     [rows.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, cuts))],
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return found.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def string_cuts(spark: SparkSession, root: str) -> DataFrame:

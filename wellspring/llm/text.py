@@ -19,6 +19,8 @@ SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: A word, for Spark's regular expressions: a run of anything but that white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 19
+#: Lists of places in texts up to this size are sent to every task, so that the texts need no shuffle.
+BROADCAST_BYTES = 32 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -38,6 +40,12 @@ def word_count(text) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def with_lists(docs: DataFrame, lists: DataFrame, name: str, item_bytes: int, how: str) -> DataFrame:
+    """``doc_id`` and ``text`` of documents, and the array ``name`` that ``lists`` has for them; texts are only shuffled if the lists are large."""
+    size = lists.agg(F.sum(F.size(name) * item_bytes + 48)).first()[0] or 0
+    return docs.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "doc_id", how).select("doc_id", "text", name)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows of about ``most`` bytes of text: the rows, their UTF-8 bytes and the offsets of each text.
 
