@@ -156,3 +156,23 @@ def withdrawal_analysis_from(shares: DataFrame, loaded_at: dt.datetime | None =
 
 def withdrawal_analysis(spark: SparkSession, root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     return withdrawal_analysis_from(ingest_withdrawal(spark, root), loaded_at)
+
+
+def world_water_stress(spark: SparkSession, root: str) -> DataFrame:
+    """Worldwide water stress per year, with its overall change and summary statistics beside every year.
+
+    An area's available water follows from its withdrawal and its stress. Areas count in the years in which they
+    report all three sectors and a total withdrawal. The windows hold one row per year.
+    """
+    stress = ingest_stress(spark, root).dropna(subset=list(STRESS_MEASURES)).filter("total_water_stress > 0")
+    taken = ingest_withdrawal(spark, root).filter("total_water_withdrawal > 0 and not isnan(total_water_withdrawal)")
+    available = F.col("total_water_withdrawal") / F.col("total_water_stress") * 100
+    years = stress.join(taken, ["area_code", "year"]).groupBy("year").agg(
+        F.count("*").alias("areas"), F.sum("total_water_withdrawal").alias("withdrawal"), F.sum(available).alias("available"))
+    years = years.withColumn("stress_percent", F.col("withdrawal") / F.col("available") * 100)
+    world, value = Window.partitionBy(), F.col("stress_percent")
+    start, end = (F.max(F.when(F.col("year") == y, value)).over(world) for y in (STRESS_START, STRESS_END))
+    return years.select(
+        "*", (value - F.lag(value).over(Window.orderBy("year"))).alias("yoy_change"), (F.try_divide(end - start, start) * 100).alias("overall_change"),
+        F.avg(value).over(world).alias("mean_stress"), F.stddev_samp(value).over(world).alias("stddev_stress"),
+        F.min(value).over(world).alias("min_stress"), F.max(value).over(world).alias("max_stress"))

@@ -81,3 +81,24 @@ SELECT area_code, year, agricultural_water_withdrawal, industrial_water_withdraw
 FROM withdrawal_table WHERE year BETWEEN 2000 AND 2022
 ORDER BY area_code, year
 """
+
+# Worldwide stress per year, from the areas that report all three sectors and a total withdrawal.
+WORLD_WATER_STRESS_SQL = CELLS_CTE + "," + STRESS_TABLE_BODY + "," + WITHDRAWAL_TABLE_BODY + """,
+years AS (
+    SELECT year, count(*) AS areas, sum(total_water_withdrawal) AS withdrawal,
+           sum(total_water_withdrawal / total_water_stress * 100) AS available
+    FROM stress_table JOIN withdrawal_table USING (area_code, year)
+    WHERE agriculture_water_stress IS NOT NULL AND industry_water_stress IS NOT NULL AND services_water_stress IS NOT NULL
+      AND total_water_stress > 0 AND total_water_withdrawal > 0 AND NOT isnan(total_water_withdrawal)
+    GROUP BY year
+),
+world AS (SELECT *, withdrawal / available * 100 AS stress_percent FROM years),
+summary AS (
+    SELECT max(stress_percent) FILTER (year = 2000) AS v0, max(stress_percent) FILTER (year = 2021) AS v1, avg(stress_percent) AS mean_stress,
+           stddev_samp(stress_percent) AS stddev_stress, min(stress_percent) AS min_stress, max(stress_percent) AS max_stress
+    FROM world
+)
+SELECT world.*, stress_percent - lag(stress_percent) OVER (ORDER BY year) AS yoy_change, (v1 - v0) / v0 * 100 AS overall_change,
+       mean_stress, stddev_stress, min_stress, max_stress
+FROM world, summary
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.labels import SECTORS, WITHDRAWAL_INDICATORS
@@ -61,6 +61,21 @@ def unified_series(spark: SparkSession, root: str, families: Sequence[str] = FAM
     return cells.select(*UNIFIED_COLUMNS)
 
 
+def series_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every value each cell has had, with the period in which it was current.
+
+    The last record of an export decides what the export says about a cell. A version starts where that
+    differs from the export before; the rows current at a moment are the series as they stood then.
+    """
+    said = newest_wins(competing_records(spark, root, FAMILIES), (*CELL_KEYS, "exported_at"), ("line_no", "record_id"), ("value",))
+    exports = Window.partitionBy(*CELL_KEYS).orderBy("exported_at")
+    first = F.lag(F.lit(True)).over(exports).isNull()
+    versions = said.withColumn("starts", first | ~F.col("value").eqNullSafe(F.lag("value").over(exports))).filter("starts")
+    return versions.select(
+        *CELL_KEYS, F.row_number().over(exports).cast("long").alias("version"), "value",
+        F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(exports).alias("valid_to"))
+
+
 def family_cells(spark: SparkSession, root: str, family: str) -> DataFrame:
     return winning_cells(competing_records(spark, root, [family]))
 

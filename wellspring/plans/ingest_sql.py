@@ -132,3 +132,19 @@ withdrawal_table AS (
 WITHDRAWAL_TABLE_SQL = CELLS_CTE + "," + WITHDRAWAL_TABLE_BODY + """
 SELECT * FROM withdrawal_table
 """
+
+# Versions of every cell: the last record of each export, where its value differs from the export before.
+SERIES_HISTORY_SQL = CELLS_CTE + """,
+said AS (
+    SELECT * FROM competing
+    QUALIFY row_number() OVER (PARTITION BY family, area_code, category, year, exported_at ORDER BY line_no DESC, record_id DESC) = 1
+),
+starts AS (
+    SELECT * FROM said
+    WINDOW w AS (PARTITION BY family, area_code, category, year ORDER BY exported_at)
+    QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w
+)
+SELECT family, area_code, category, year, row_number() OVER w AS version, value,
+       exported_at AS valid_from, lead(exported_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY family, area_code, category, year ORDER BY exported_at)
+"""

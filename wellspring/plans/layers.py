@@ -271,6 +271,15 @@ def land_deduped_records(spark: SparkSession, root: str, layers: Layers | None =
                   partition_by=("family",)).select(*DEDUPED_COLUMNS)
 
 
+def land_series_history(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+    """Write every value each cell has had with its period, one folder per family; returns the written rows."""
+    from wellspring.plans.ingest import series_history
+
+    lay = _layers(spark, layers)
+    history = series_history(spark, root)
+    return _write(spark, history, lay.processed("series_history"), lay, partition_by=("family",)).select(*history.columns)
+
+
 DEDUPED_COLUMNS = ("family", "record_id", "file_name", "line_no") + RECORD_TEXT_COLUMNS
 
 
