@@ -68,7 +68,10 @@ def spans(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
 
 
 def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
-    """Spans of all documents; those that equal spans of the same slice settle are marked and spread at random."""
+    """Spans of all documents; those that equal spans of the same slice settle are marked and spread at random.
+
+    Unless ``earlier``, equal spans of one document are one row.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
@@ -84,8 +87,9 @@ def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: b
                 spare[order] = ids[order] > smallest if earlier else ~fresh
                 alone = mixed(content + mixed(ids.astype(np.uint64) + mixed(at.astype(np.uint64))))
                 anchor, content = np.where(spare, alone, anchor), np.where(spare, alone, content)
+                kept = order if earlier else order[fresh | (np.diff(ids[order], prepend=ids[order][:1]) != 0)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids, place, anchor.view(np.int64), content.view(np.int64), sure)],
+                    [pa.array(x[kept]) for x in (ids, place, anchor.view(np.int64), content.view(np.int64), sure)],
                     ["doc_id", "place", "anchor", "content", "sure"])
 
     return docs.mapInArrow(run, "doc_id long, place long, anchor long, content long, sure boolean")
@@ -137,9 +141,10 @@ def _with_joined_runs(rows: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
     """All documents with their repeated windows in ``runs``, an array of the first window of each run and their number.
 
-    With ``earlier``, a window counts if a document with a smaller id holds it too; otherwise if it occurs anywhere
-    else, the same document included. For documents without any, ``runs`` is null. ``docs`` has the
-    columns ``doc_id`` (long, unique, not null) and ``text``.
+    With ``earlier``, a window counts if a document with a smaller id holds it too, and all such windows are in
+    ``runs``. Otherwise it counts if it occurs anywhere else, the same document included, and ``runs`` has it at least
+    once for each document that holds it. For documents without any, ``runs`` is null. ``docs`` has the columns
+    ``doc_id`` (long, unique, not null) and ``text``.
 
     All spans are shuffled once, by anchor. Equal spans within a slice of a task are reduced to one before that, so a
     passage in a third of all documents is no heavier than others.
