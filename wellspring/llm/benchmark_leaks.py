@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wellspring.llm.text import byte_sums, documents, mixed, range_hashes, slices, words
+from wellspring.llm.text import documents, mixed, slices, word_hashes, words
 from wellspring.session import table_path
 
 #: Shorter items are no passage that could be told from chance.
@@ -96,7 +96,7 @@ def least_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, of = words(data, offsets, _GAP)
-    return range_hashes(byte_sums(_LOWER[data]), starts, ends), of
+    return word_hashes(_LOWER[data], starts, ends), of
 
 
 def _search(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:

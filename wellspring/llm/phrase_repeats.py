@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellspring.llm.repeats import repeated_windows
-from wellspring.llm.text import byte_sums, documents, range_hashes, slices, words
+from wellspring.llm.text import documents, slices, word_hashes, words
 from wellspring.session import checkpoint_root
 
 PASSAGE_WORDS = 35
@@ -32,7 +32,7 @@ COMPARED = 1 << 16
 def word_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of a slice as hashes."""
     starts, ends, of = words(data, offsets)
-    return range_hashes(byte_sums(data), starts, ends), of
+    return word_hashes(data, starts, ends), of
 
 
 def gathered(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:

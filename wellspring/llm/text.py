@@ -114,3 +114,15 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the ranges [start, end); equal ranges have equal hashes wherever they lie."""
     return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """:func:`range_hashes` of words in ascending order, a stretch of text at a time, so long texts take little memory."""
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
+        sums = byte_sums(data[low:ends[last - 1]])
+        hashes[first:last] = range_hashes(sums, starts[first:last] - low, ends[first:last] - low)
+        first = last
+    return hashes
