@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,43 +30,76 @@ END_ID = 1
 PARTS = "part long, file string, n_docs long, n_tokens long, width int"
 #: Words and pieces that a task remembers; beyond that it starts anew.
 REMEMBERED = 300_000
+SPLIT = " "
 
 
 class _Pieces(dict):
     """Token ids, as bytes, of the pieces that a tokenizer splits text into, looked up in its model once."""
 
-    def __init__(self, model, kind: np.dtype) -> None:
+    def __init__(self, model, width: int) -> None:
         super().__init__()
-        self.model, self.kind = model, kind
+        self.model, self.width = model, width
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED // 2:
             self.clear()
-        self[piece] = encoded = np.array([t.id for t in self.model.tokenize(piece)], self.kind).tobytes()
+        self[piece] = encoded = b"".join([t.id.to_bytes(self.width, "little") for t in self.model.tokenize(piece)])
         return encoded
 
 
+class _Letters(dict):
+    """What a tokenizer makes of each letter inside a run of letters; ``SPLIT`` if it takes the run apart there."""
+
+    def __init__(self, split) -> None:
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        around, alone = self.split(f"a{letter}A{letter}{letter}a"), self.split(letter)
+        self[code] = alone[0][0] if len(around) == len(alone) == 1 else SPLIT
+        return self[code]
+
+
 class WordEncoder(dict):
     """Token ids of words as bytes, for tokenizers in which no token spans white space.
 
     Such a tokenizer encodes a text as it encodes its words, so each word is encoded once. Whatever contains an added
     token goes to the tokenizer as it is.
+
+    Most new words are letters, perhaps with a punctuation mark behind them. Where the tokenizer keeps runs of letters
+    whole, ``letters`` maps each as it does, and ``marks`` are the marks that it splits from letters before them; these
+    words then take neither its normalizer nor its splitting patterns.
     """
 
     def __init__(self, tokenizer: Tokenizer, width: int) -> None:
         super().__init__()
         self.tokenizer, self.type = tokenizer, np.dtype(f"<u{width}")
-        self.pieces = _Pieces(tokenizer.model, self.type)
-        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
+        self.pieces = _Pieces(tokenizer.model, width)
+        added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.letters = _Letters(self._split)
+        self.marks = {c for c in string.punctuation if not any(c in token for token in added)
+                      and [piece for piece, _ in self._split(f"a{c}")] == [self.letters[ord("a")], c]}
+        self.plain = not any(token.isalpha() or token[:-1].isalpha() for token in added)
+
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self.added.search(text):
+        mark = text[-1] if text[-1] in self.marks else ""
+        run = text[:-1] if mark else text
+        if self.plain and run.isalpha() and unicodedata.is_normalized("NFC", run):
+            piece = run.translate(self.letters)
+        else:
+            piece = SPLIT
+        if SPLIT not in piece:
+            encoded = self.pieces[piece] + self.pieces[mark]
+        elif self.added.search(text):
             encoded = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
         else:
-            normalized = self.tokenizer.normalizer.normalize_str(text)
-            encoded = b"".join(self.pieces[piece] for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+            encoded = b"".join([self.pieces[piece] for piece, _ in self._split(text)])
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = encoded
