@@ -24,25 +24,25 @@ CLASS_REST = np.uint64((1 << 48) - 1)
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Lines of a slice that have a shingle: document, line number, hash of the words, first and last word; word sums."""
+    """Lines of a slice that have a word: document, line number, hash of the words, first and last word; word sums."""
     breaks = np.flatnonzero(data == 10)
     bounds = np.unique(np.concatenate([offsets, breaks + 1]))
     starts, ends, of = words(data, bounds)
     sums = prefix_sums(range_hashes(byte_sums(data), starts, ends))
-    long_enough = np.flatnonzero(np.diff(of) >= SHINGLE_WORDS)
-    first, last = of[:-1][long_enough], of[1:][long_enough]
-    at = bounds[:-1][long_enough]
+    worded = np.flatnonzero(np.diff(of))
+    first, last = of[:-1][worded], of[1:][worded]
+    at = bounds[:-1][worded]
     document = np.searchsorted(offsets, at, "right") - 1
     line = np.searchsorted(breaks, at) - np.searchsorted(breaks, offsets[document])
     return document, line, range_hashes(sums, first, last), first, last, sums
 
 
 def _shingles(first: np.ndarray, last: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of all lines, one line after another, and the line of each."""
-    n = last - first - SHINGLE_WORDS + 1
+    """Shingles of all lines, one line after another, and the line of each; a shorter line is one shingle."""
+    n = np.maximum(last - first - SHINGLE_WORDS + 1, 1)
     of = np.repeat(np.arange(len(n)), n)
     place = np.arange(n.sum()) + (first - np.cumsum(n) + n)[of]
-    return range_hashes(sums, place, place + SHINGLE_WORDS), of
+    return range_hashes(sums, place, np.minimum(place + SHINGLE_WORDS, last[of])), of
 
 
 def _distinct(shingles: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ def _rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """Every line with a shingle: document, number, hash of its words, and a summary of its shingles.
+    """Every line with a word: document, number, hash of its words, and a summary of its shingles.
 
     The summary is their number ``n`` and 64 ``bits``, the parities of how many of them fall on each bit. Bits that differ
     between two lines stand for at least as many shingles that only one of them has.
@@ -143,7 +143,8 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats an earlier one; ``docs`` has unique, non-null ids.
 
     Lines come in order of document id and number. A line repeats another if the Jaccard similarity of their five-word
-    shingles is ``similar`` or more. A line of fewer than five words has no shingle and repeats nothing.
+    shingles is ``similar`` or more. A line of one to four words is one shingle, so it repeats just lines of the same
+    words. A line without words repeats nothing.
 
     Equal lines are reduced to the first before the join. Lines that share a rare shingle are first compared to the
     earliest of them only, which settles variants of one line without pairing them all; those still unlike any earlier
