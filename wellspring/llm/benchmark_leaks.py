@@ -20,6 +20,11 @@ from wellspring.session import table_path
 LEAST_WORDS = 5
 LENGTH_STEP = 8
 BLOCK_BYTES = 16 << 20
+#: The samples of a table lie this close together on the walk: where two walks are in step, they mostly stay so for a while.
+STRETCH = 16
+#: Edited items on which the number of tables is measured, and the most tables tried.
+TRIALS = 500
+MOST_TABLES = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -34,7 +39,7 @@ class Items:
     ids: list[int]
     words: list[np.ndarray]
     edits: float
-    tables: int
+    recall: float
     samples: int
     seed: int = 0
 
@@ -45,10 +50,12 @@ class Items:
         self.pairs = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [w[:-1].astype(np.uint64) * n + w[1:].astype(np.uint64) for w in self.numbered]))
         #: By length class, for items of up to that many words: the keys of each table and the item of each key.
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        self.tables: dict[int, int] = {}
         self.least_pairs: dict[int, int] = {}
         of = np.array([-(-len(w) // LENGTH_STEP) * LENGTH_STEP for w in self.words])
         for size in np.unique(of).tolist():
             members = np.flatnonzero(of == size)
+            self.tables[size] = self.tables_needed([self.numbered[i] for i in members], size)
             text = np.concatenate([self.numbered[i] for i in members] + [np.zeros(2 * size, np.int64)])
             starts = np.cumsum([0] + [len(self.numbered[i]) for i in members])[:-1]
             keys = self.keys(text, starts, size)
@@ -64,20 +71,51 @@ class Items:
         A walk copies the word it stands on and then either stays or moves on; which of them is drawn for each step and
         word alike in all windows. Two windows that differ by an edit fall into step again soon after it.
         """
+        return np.stack([self.table_keys(text, starts, size, table) for table in range(self.tables[size])])
+
+    def table_keys(self, text: np.ndarray, starts: np.ndarray, size: int, table: int) -> np.ndarray:
+        """:meth:`keys` of one table. The first one samples steps that cannot leave an item, so it finds all exact passages."""
+        random = np.random.default_rng([self.seed, size, table])
         steps = LENGTH_STEP if size <= LENGTH_STEP else 2 * (size - LENGTH_STEP)
-        out = np.zeros((self.tables, len(starts)), np.uint64)
-        for table in range(self.tables):
-            random = np.random.default_rng([self.seed, size, table])
-            chosen = set(random.choice(steps, min(self.samples, steps), replace=False).tolist())
-            moves = random.integers(0, 2, (max(chosen) + 1, 1024), dtype=np.int8)
-            at, key = starts.copy(), np.full(len(starts), size, np.uint64)
-            for step in range(max(chosen) + 1):
-                word = text[at]
-                if step in chosen:
-                    key = mixed(key * np.uint64(31) + word.astype(np.uint64) + np.uint64(1))
-                at += moves[step][word & 1023]
-            out[table] = key
-        return out
+        width = min(STRETCH, steps) if table else LEAST_WORDS
+        first = random.integers(steps - width + 1) if table else 0
+        chosen = set((first + random.choice(width, min(self.samples, width), replace=False)).tolist())
+        moves = random.integers(0, 2, (max(chosen) + 1, 1024), dtype=np.int8)
+        at, key = starts.copy(), np.full(len(starts), size, np.uint64)
+        for step in range(max(chosen) + 1):
+            word = text[at]
+            if step in chosen:
+                key = mixed(key * np.uint64(31) + word.astype(np.uint64) + np.uint64(1))
+            at += moves[step][word & 1023]
+        return key
+
+    def tables_needed(self, members: list[np.ndarray], size: int) -> int:
+        """How many tables find a share ``recall`` of passages with as many edits as allowed, measured on edited members."""
+        random = np.random.default_rng([self.seed, size])
+        parts = []
+        for i in random.integers(len(members), size=TRIALS):
+            item = members[i]
+            # What follows an item differs from what follows the passage.
+            parts += [item, np.zeros(2 * size, np.int64), edited(item, int(self.edits * len(item)), len(self.vocabulary), random),
+                      np.full(2 * size, len(self.vocabulary))]
+        starts = np.cumsum([0] + [len(x) for x in parts])[:-1]
+        text, found = np.concatenate(parts), np.zeros(TRIALS, bool)
+        for table in range(MOST_TABLES):
+            found |= self.table_keys(text, starts[::4], size, table) == self.table_keys(text, starts[2::4], size, table)
+            if found.mean() >= self.recall:
+                return table + 1
+        raise ValueError(f"{MOST_TABLES} tables do not find a share {self.recall} of passages with a share {self.edits} of words edited")
+
+
+def edited(item: np.ndarray, edits: int, vocabulary: int, random: np.random.Generator) -> np.ndarray:
+    """``item`` with ``edits`` words at random places dropped, changed, or preceded by another one."""
+    places, kinds = random.choice(len(item), edits, replace=False), random.integers(3, size=edits)
+    text = item.copy()
+    text[places[kinds == 1]] = random.integers(vocabulary, size=(kinds == 1).sum())
+    before = places[kinds == 2]
+    text = np.insert(text, before, random.integers(vocabulary, size=len(before)))
+    dropped = places[kinds == 0]
+    return np.delete(text, dropped + (before[None] <= dropped[:, None]).sum(axis=1))
 
 
 def least_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -137,13 +175,15 @@ def _search(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tup
             yield document, item, start - int(of[document]), n, edits
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, tables: int = 8, samples: int = 4) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.99, samples: int = 4) -> DataFrame:
     """Benchmark items in documents: ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``edits``.
 
     A document holds an item if a passage of it turns into the item by editing (adding, dropping or changing) up to a
     share ``edits`` of the item's words; words are compared without case and punctuation. There is one row for each
     document and item, for the passage with the fewest edits. Every passage without edits is found; with edits, a
-    passage has to agree with the item in ``samples`` sampled steps of one of ``tables`` random walks.
+    passage has to agree with the item in ``samples`` sampled steps of one of several random walks. For each length of
+    items there are as many walks as it takes to find a share ``recall`` of passages with all the edits allowed, at
+    random places; passages with fewer edits are found more often.
 
     Items of fewer than five words, and null texts, are in no document. The benchmark is the query set: it is read to
     the driver in blocks of bounded size, and each block is searched for in all documents.
@@ -161,7 +201,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, tables
         if not kept:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(
-            Items([part[i]["item_id"] for i in kept], [hashes[i] for i in kept], edits, tables, samples))
+            Items([part[i]["item_id"] for i in kept], [hashes[i] for i in kept], edits, recall, samples))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known = shared.value
