@@ -15,6 +15,8 @@ from wellspring.llm.text import documents, mixed, slices
 BUCKETS = 1 << 14
 SIZES = (3, 4)
 UNKNOWN = "und"
+#: Texts of one language differ in topic, so beyond about this many subwords a longer text is no surer evidence.
+TOPIC = 200
 
 #: Lower-cases A-Z and turns every other ASCII character but the letters into a space, so subwords see word ends.
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -33,8 +35,8 @@ def subwords(data: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def _means(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mean row of ``table`` over the subwords of each document; zero where a document has none."""
+def _means(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean row of ``table`` over the subwords of each document, zero where it has none, and their number."""
     total, count = np.zeros((len(offsets) - 1, table.shape[1])), np.zeros(len(offsets) - 1)
     for size, buckets in zip(SIZES, subwords(data)):
         ends = np.maximum(offsets[1:] - size + 1, offsets[:-1])
@@ -44,21 +46,34 @@ def _means(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
             rows = np.concatenate([table[buckets], np.zeros((1, table.shape[1]), table.dtype)])
             total[full] += np.add.reduceat(rows, bounds[full].ravel(), axis=0)[::2]
             count[full] += np.diff(bounds[full])[:, 0]
-    return total / np.maximum(count, 1)[:, None]
+    return total / np.maximum(count, 1)[:, None], count
 
 
 @dataclass
 class LanguageModel:
-    """``logits`` holds the embedding table times the softmax weights: averaging and the linear layer commute."""
+    """``logits`` holds the embedding table times the softmax weights: averaging and the linear layer commute.
+
+    ``familiar`` holds how common each subword is in each language, as a logarithm, and ``usual`` its mean over texts of
+    that language. Both look at one language alone, so they tell a foreign text however few languages are known.
+    """
 
     languages: list[str]
     logits: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray
+    usual: np.ndarray
     sharpness: float = 1.0
-    threshold: float = 0.0
+    threshold: float = -np.inf
+
+    def judge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of the languages for each text, and whether it is too unlike the likeliest one."""
+        means, count = _means(np.concatenate([self.logits, self.familiar], axis=1), data, offsets)
+        p = _softmax(self.sharpness * (means[:, :len(self.languages)] + self.bias))
+        return p, self.likeness(means[:, len(self.languages):], count, p.argmax(axis=1)) < self.threshold
 
-    def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _softmax(self.sharpness * (_means(self.logits, data, offsets) + self.bias))
+    def likeness(self, familiar: np.ndarray, count: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How far the subwords of texts are more common in their ``language`` than usual, in units of chance."""
+        return (familiar[np.arange(len(language)), language] - self.usual[language]) / np.sqrt(1 / np.maximum(count, 1) + 1 / TOPIC)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -67,28 +82,30 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """Every document as its distinct subword buckets and their share, with its language."""
+    """Every document as its distinct subword buckets and their share, with its language and number of subwords."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                buckets, shares = [], []
+                buckets, shares, sizes = [], [], []
                 for a, b in zip(offsets[:-1], offsets[1:]):
                     ids, n = np.unique(np.concatenate(subwords(data[a:b])), return_counts=True)
                     buckets.append(ids.astype(np.int32).tobytes())
                     shares.append((n / max(1, n.sum())).astype(np.float32).tobytes())
-                yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())],
-                                                 ["lang", "buckets", "shares"])
+                    sizes.append(int(n.sum()))
+                yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary()),
+                                                  pa.array(sizes, pa.int64())], ["lang", "buckets", "shares", "size"])
 
-    return docs.select("text", "lang").mapInArrow(run, "lang string, buckets binary, shares binary")
+    return docs.select("text", "lang").mapInArrow(run, "lang string, buckets binary, shares binary, size long")
 
 
 def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs: int = 8, rate: float = 20.0,
-          missed: float = 0.001, certain: float = 0.4, seed: int = 0) -> LanguageModel | None:
+          missed: float = 0.001, seed: int = 0) -> LanguageModel | None:
     """Fit a model to the columns ``text`` and ``lang``; None if no row has both.
 
     It learns from about ``sample`` whole texts of each language, drawn by a hash of the text, so memory on the driver
-    is bounded and reruns agree. A fifth of them calibrates: it sets how sharply scores fall off, and the score below
-    which a prediction is rejected, so that about a share ``missed`` of the right predictions is lost.
+    is bounded and reruns agree. A fifth of them calibrates: it sets how sharply scores fall off, and how unlike
+    the predicted language a text may be before it is rejected, so that about a share ``missed`` of the right predictions
+    is lost. With too few texts to calibrate, no text with letters is rejected.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = labelled.groupBy("lang").count().collect()
@@ -119,7 +136,12 @@ def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs:
             weights -= 0.05 * step * np.outer(x, wrong)
             bias -= 0.001 * step * wrong
             table[buckets[i]] -= step * np.outer(shares[i], back)
-    model = LanguageModel(languages, (table @ weights).astype(np.float32), bias)
+    common = np.zeros((BUCKETS, len(languages)))
+    for i in learn:
+        common[buckets[i], classes[i]] += shares[i]
+    common /= np.maximum(common.sum(axis=0), 1e-9)
+    familiar = np.log(common * BUCKETS + 0.01).astype(np.float32)
+    model = LanguageModel(languages, (table @ weights).astype(np.float32), bias, familiar, (common * familiar).sum(axis=0))
     if len(held):
         raw = np.stack([shares[i] @ model.logits[buckets[i]] + bias for i in held])
         rows_, right = np.arange(len(held)), classes[held]
@@ -128,7 +150,9 @@ def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs:
         scores = _softmax(model.sharpness * raw)
         hit = scores.argmax(axis=1) == right
         if hit.any():
-            model.threshold = float(min(certain, np.quantile(scores[hit].max(axis=1), missed)))
+            means = np.stack([shares[i] @ familiar[buckets[i]] for i in held])
+            likeness = model.likeness(means, np.array([rows[i]["size"] for i in held]), right)
+            model.threshold = float(np.quantile(likeness[hit], missed))
     return model
 
 
@@ -147,22 +171,22 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in slices(batch, "_text"):
                 if model:
-                    p = model.probabilities(data, offsets)
+                    p, foreign = model.judge(data, offsets)
                     best, score = [model.languages[i] for i in p.argmax(axis=1)], p.max(axis=1)
                 else:
-                    best, score = [UNKNOWN] * rows.num_rows, np.zeros(rows.num_rows)
+                    best, score, foreign = [UNKNOWN] * rows.num_rows, np.zeros(rows.num_rows), np.ones(rows.num_rows, bool)
                 kept = rows.select([n for n in rows.schema.names if n != "_text"])
-                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(best, pa.string()), pa.array(score, pa.float64())],
-                                                 [*kept.schema.names, "_best", "_score"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(best, pa.string()), pa.array(score, pa.float64()),
+                                                  pa.array(foreign)], [*kept.schema.names, "_best", "_score", "_foreign"])
 
     known: Column = F.coalesce(F.col("_lettered"), F.lit(False)) & F.lit(model is not None)
     columns = [F.struct(*(docs[c] for c in docs.columns)).alias("_row"), F.rlike("text", F.lit(r"\p{L}")).alias("_lettered"),
                F.col("text").cast("string").alias("_text")]
-    out = StructType().add("_row", schema).add("_lettered", BooleanType()).add("_best", StringType()).add("_score", DoubleType())
+    out = StructType().add("_row", schema).add("_lettered", BooleanType()).add("_best", StringType()).add("_score", DoubleType()).add("_foreign", BooleanType())
     found = docs.select(*columns).mapInArrow(run, out)
     score = F.when(known, F.col("_score")).otherwise(0.0)
     return found.select("_row.*", F.when(known, F.col("_best")).otherwise(UNKNOWN).alias("lang_pred"), score.alias("lang_score"),
-                        (~known | (score < F.lit(model.threshold if model else 0.0))).alias("lang_rejected"))
+                        (~known | F.col("_foreign")).alias("lang_rejected"))
 
 
 def held_out(doc_id) -> Column:
