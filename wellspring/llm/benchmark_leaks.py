@@ -170,7 +170,11 @@ def _search(items: Items, data: np.ndarray, offsets: np.ndarray) -> Iterator[tup
     for document, item, start in sorted(seen):
         sought = items.numbered[item]
         most = int(items.edits * len(sought))
-        edits, n = least_edits(sought, text[start:min(start + len(sought) + most, of[document + 1])])
+        passage = text[start:min(start + len(sought) + most, of[document + 1])]
+        # Each edit takes away one of the item's words at the most.
+        if np.isin(sought, passage).sum() < len(sought) - most:
+            continue
+        edits, n = least_edits(sought, passage)
         if edits <= most:
             yield document, item, start - int(of[document]), n, edits
 
