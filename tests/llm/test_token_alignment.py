@@ -19,10 +19,8 @@ TEXTS = [None, "", " ", "a", "Hello  world", " leading", "tab\tand\nline", "naï
          "\0 zero", "é ﬁ ①", "1234567890 " * 30, "ab" * 3000]
 
 
-def aligned_by_ranges(text):
+def aligned_by_ranges(text, a, b):
     """Token ids of both sides, links as positions, and groups as ids, or None for a text without tokens."""
-    a, b = Tokenizer.from_file(FILES[0]), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
-    a.encode_special_tokens = True
     a_ids, b_ids = a.encode(" " + (text or ""), add_special_tokens=False).ids, b.encode(text or "")
     letters = byte_letters()
     a_bytes = [bytes(letters[c] for c in a.id_to_token(i)) for i in a_ids]
@@ -40,7 +38,9 @@ def aligned_by_ranges(text):
 def test_alignment_matches_byte_ranges(spark, corpus, broadcast_pairs):
     random.seed(8)
     texts = TEXTS + ["".join(random.choices("abcdeé ,.'中", k=random.randint(1, 200))) for _ in range(60)]
-    expected = [aligned_by_ranges(t) for t in texts]
+    a, b = Tokenizer.from_file(FILES[0]), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
+    a.encode_special_tokens = True
+    expected = [aligned_by_ranges(t, a, b) for t in texts]
     pairs = [[(x[0][i], x[1][j]) for i, j in x[2]] if x else [] for x in expected]
     counts = Counter(p for links in pairs for p in links)
     most = Counter()

@@ -109,16 +109,18 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for x in lists for i in x), np.int32, offsets[-1]), offsets
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The numbers of each document as the bytes of one value."""
+    places = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
     """Tokens of every document by a byte-level BPE (A) and a sentencepiece model (B), and how they overlap.
 
-    Returns ``doc_id``, ``a_ids``, ``b_ids`` and ``links``, one row for each row of ``docs``. A link is a pair of
-    overlapping tokens, in order; its number says whose token ends there (1: A, 2: B, 3: both, a cut), so the next link
-    has the next token of that side. A space is put before each text. Texts that are null or empty, or that one of the
+    Returns ``doc_id``, ``a_ids``, ``b_ids``, ``width`` and ``links``, one row for each row of ``docs``. Ids are packed as
+    little-endian unsigned integers of ``width`` bytes, links as one byte each. A link is a pair of overlapping tokens, in
+    order; its number says whose token ends there (1: A, 2: B, 3: both, a cut), so the next link has the next token of that side. A space is put before each text. Texts that are null or empty, or that one of the
     tokenizers doesn't give back byte for byte, have no tokens. Other columns are ignored; ids may be null or repeated.
     """
     with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
@@ -140,23 +142,28 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str) -> Dat
                 lanes = np.concatenate([np.zeros(0, np.int64), *(np.arange(x, y, LANE_TOKENS) for x, y in zip(a_at, a_at[1:]))])
                 links = walk(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]), lanes)
                 used = np.flatnonzero(links)
+                width = 2 if max(len(a_table), len(b_table)) <= 1 << 16 else 4
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), _lists(a_ids, a_at), _lists(b_ids, b_at), _lists(links[used], np.searchsorted(used, a_at + b_at))],
-                    ["doc_id", "a_ids", "b_ids", "links"])
+                    [rows.column(0), _packed(a_ids.astype(f"<u{width}"), a_at), _packed(b_ids.astype(f"<u{width}"), b_at),
+                     pa.array(np.full(len(rows), width, np.int32)), _packed(links[used], np.searchsorted(used, a_at + b_at))],
+                    ["doc_id", "a_ids", "b_ids", "width", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, a_ids array<int>, b_ids array<int>, links array<tinyint>")
-
-
-def _parts(rows: pa.RecordBatch, most: int = 1 << 20) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """``a_ids``, ``b_ids`` and ``links`` of runs of rows with about ``most`` links, each as values and offsets."""
-    columns = [rows.column(rows.schema.get_field_index(name)) for name in ("a_ids", "b_ids", "links")]
-    offsets = columns[2].offsets.to_numpy()
-    first = 0
+        run, "doc_id long, a_ids binary, b_ids binary, width int, links binary")
+
+
+def _parts(rows: pa.RecordBatch, most: int = 1 << 18) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """``a_ids``, ``b_ids`` and ``links`` of runs of rows with about ``most`` links, each as numbers and offsets."""
+    columns = []
+    for name in ("a_ids", "b_ids", "links"):
+        column = rows.column(rows.schema.get_field_index(name))
+        size = 1 if name == "links" else rows.column(rows.schema.get_field_index("width"))[0].as_py()
+        places = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+        columns.append((np.frombuffer(column.buffers()[2] or b"", np.uint8), places, size))
+    places, first = columns[2][1], 0
     while first < rows.num_rows:
-        last = min(rows.num_rows, max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1))
-        part = [column.slice(first, last - first) for column in columns]
-        yield [(c.flatten().to_numpy(), c.offsets.to_numpy().astype(np.int64) - c.offsets[0].as_py()) for c in part]
+        last = min(rows.num_rows, max(first + 1, int(np.searchsorted(places, places[first] + most, "right")) - 1))
+        yield [(data[at[first]:at[last]].view(f"<u{size}"), (at[first:last + 1] - at[first]).astype(np.int64) // size) for data, at, size in columns]
         first = last
 
 
@@ -174,7 +181,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
                 pairs, n = np.unique(_pairs(a_ids, b_ids, links), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counts = aligned.select("a_ids", "b_ids", "links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("a_ids", "b_ids", "width", "links").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = reliable_checkpoint(counts.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     return counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -217,11 +224,12 @@ def alignment_summary(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS
                 rows = batch.slice(first, len(at) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array(per_doc[0]), pa.array(np.diff(at)),
-                     pa.array(per_doc[1]), pa.array(per_doc[2]), pa.array(_group_digests(a_ids, a_at, b_ids, b_at, links)), _lists(held[~hit], missed)],
+                     pa.array(per_doc[1]), pa.array(per_doc[2]), pa.array(_group_digests(a_ids, a_at, b_ids, b_at, links)),
+                     pa.ListArray.from_arrays(pa.array(missed.astype(np.int32)), pa.array(held[~hit]))],
                     ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"])
                 first += len(at) - 1
 
-    rows = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "a_ids", "b_ids", "links").mapInArrow(
+    rows = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "a_ids", "b_ids", "width", "links").mapInArrow(
         run, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>")
     if least == 1:
         return rows.drop("row", "rare")
