@@ -19,6 +19,11 @@ def year_to_date(c: Column | str) -> Column:
     return F.make_date(F.when(year.between(-9999, 9999), year), F.lit(1), F.lit(1))
 
 
+def utc_day(moment: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(moment)) / 86400).cast("int"))
+
+
 def component_total(cols: Sequence[Column | str]) -> Column:
     """Sum across a row with null as 0; all null gives 0."""
     total = F.lit(0.0)

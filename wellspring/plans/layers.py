@@ -9,10 +9,10 @@ presentation layer
     water_access_analysis, water_service_analysis, water_stress_analysis,
     withdrawl_analysis (by year)
 
-Every table is an external table over ``<layer folder>/<table name>`` and every
-write replaces it, so a rerun after a stop or failure simply overwrites what a
-previous attempt left. Downstream steps read the written tables back, which cuts
-lineage and lets each step recover from the last written layer.
+Every table lives below ``<layer folder>/<table name>`` and every write adds a version
+that replaces the one before (see :mod:`wellspring.sources.catalog`), so runs may overlap
+and a run that stops leaves the tables as they were. Downstream steps read the versions
+that their own run wrote, which cuts lineage and lets each step recover from the last one.
 """
 
 from __future__ import annotations
@@ -83,31 +83,30 @@ def _layers(spark: SparkSession, layers: Layers | None) -> Layers:
 def _write(spark: SparkSession, df: DataFrame, target: tuple[str, str], layers: Layers,
            partition_by=()) -> DataFrame:
     name, path = target
-    write_table(df, name, path, partition_by=partition_by, format=layers.format)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return write_table(df, name, path, partition_by=partition_by, format=layers.format)
 
 
 # Processed layer -----------------------------------------------------------------------------
 
 
-def land_access(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
-    """Write the processed long and wide access tables; returns the long table as written."""
+def _land_access(spark: SparkSession, root: str, layers: Layers | None) -> tuple[DataFrame, DataFrame]:
     lay = _layers(spark, layers)
     cells = family_cells(spark, root, "access")
     long = cells.select("area_code", F.col("category").alias("area_type"),
                         year_to_date("year").alias("year"),
                         F.col("value").alias("access_percentage"))
     written = _write(spark, long, lay.processed("improved_transformed"), lay)
-    _write(spark, access_wide(written), lay.processed("improved_pivoted"), lay)
-    return written
+    return written, _write(spark, access_wide(written), lay.processed("improved_pivoted"), lay)
+
+
+def land_access(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+    """Write the processed long and wide access tables; returns the long table as written."""
+    return _land_access(spark, root, layers)[0]
 
 
 def land_access_wide(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
-    """Refresh the access tables and return the processed wide rural/urban table."""
-    lay = _layers(spark, layers)
-    land_access(spark, root, lay)
-    return spark.table(lay.processed("improved_pivoted")[0])
+    """Write both access tables; returns the wide rural/urban table as written."""
+    return _land_access(spark, root, layers)[1]
 
 
 def land_service(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:

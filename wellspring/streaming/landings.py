@@ -20,6 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.functions.measures import utc_day
 from wellspring.operators.joins import join_small
 from wellspring.plans.audit import rejection_reason
 from wellspring.plans.incremental import merge_cells, read_store
@@ -51,11 +52,6 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def utc_day(ts) -> F.Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
