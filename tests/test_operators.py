@@ -96,6 +96,8 @@ def test_summaries_and_changes(spark):
     total = ch.groupBy("key").agg(F.sum("v_yoy_change").alias("s")).filter("key = 'k'").first().s
     assert total == 3.0  # changes add up to last minus first
     assert significant_changes(ch, "v_yoy_change", 1.0).count() == 0
+    exact = spark.createDataFrame([(8.3 - 6.3,), (6.3 - 8.3,), (2.000001,), (None,)], "d double")
+    assert [r.d for r in significant_changes(exact, "d", 2).collect()] == [2.000001]
     assert category_counts(df, ["key"]).filter("key = 'k'").first()["count"] == 4
 
 

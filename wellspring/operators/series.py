@@ -66,6 +66,9 @@ def with_compound_growth(df: DataFrame, keys: Sequence[str], period: str, value:
     return df.withColumn(name, compound_growth(F.col(value), baseline(keys, period, value), periods))
 
 
-def significant_changes(df: DataFrame, change: str, threshold: float) -> DataFrame:
-    """Rows whose change exceeds ``threshold`` in absolute value, strictly; null changes drop out."""
-    return df.filter(F.abs(F.col(change)) > F.lit(threshold))
+def significant_changes(df: DataFrame, change: str, threshold: float, decimals: int = 9) -> DataFrame:
+    """Rows whose change exceeds ``threshold`` in absolute value, strictly; null changes drop out.
+
+    A change is judged on ``decimals`` decimals, more than any value has, so 8.3 - 6.3 is no more than 2.
+    """
+    return df.filter(F.round(F.abs(F.col(change)), decimals) > F.lit(threshold))

@@ -126,7 +126,7 @@ SELECT * FROM (
     SELECT area_code, make_date(year, 1, 1) AS year, value AS service_percentage,
         value - lag(value) OVER (PARTITION BY area_code ORDER BY year) AS yoy_change
     FROM svc
-) WHERE abs(yoy_change) > 2
+) WHERE round(abs(yoy_change), 9) > 2
 """
 
 STRESS_SIGNIFICANT_CHANGES_SQL = CELLS_CTE + "," + STRESS_TABLE_BODY + """
@@ -135,7 +135,7 @@ SELECT * FROM (
         total_water_stress - lag(total_water_stress) OVER (PARTITION BY area_code ORDER BY year)
             AS total_water_stress_yoy_change
     FROM stress_table
-) WHERE abs(total_water_stress_yoy_change) > 3
+) WHERE round(abs(total_water_stress_yoy_change), 9) > 3
 """
 
 STRESS_SECTOR_COUNTS_SQL = r"""

@@ -52,7 +52,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -80,7 +80,7 @@ def stream_daily_landings(spark: SparkSession, landing_dir: str, files: DataFram
 
     q = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
          .foreachBatch(write_batch).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return daily_landings_result(spark, sink)
 
 
@@ -112,7 +112,7 @@ def stream_late_file_alerts(spark: SparkSession, register_dir: str, sink: str, c
     alerts = late_files(reader.parquet(register_dir))
     q = (alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
          .outputMode("append").trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     return spark.read.parquet(sink)
 
 
@@ -148,7 +148,7 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
 
     q = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
          .foreachBatch(write_batch).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    _run(q)
+    run_to_end(q)
     held = _waiting_records(spark, waiting)
     if held is not None:
         found = winning_cells(competing_records(spark, root, raw=held, files=files))
