@@ -40,6 +40,17 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    """Nested values as tuples, whichever engine they come from."""
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_plain, v))
+    if isinstance(v, dict):
+        return tuple(map(_plain, v.values()))
+    if isinstance(v, tuple):
+        return tuple(map(_plain, v))
+    return None if isinstance(v, float) and math.isnan(v) else v
+
+
 def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, ordered: bool = False,
                  rtol: float = 1e-9, atol: float = 1e-9, skip=()) -> list[str]:
     """Differences between two result frames (empty when they match), ignoring row order unless ``ordered``."""
@@ -53,6 +64,10 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, ordere
         return problems
     a = actual[acols].copy()
     e = expected[ecols].copy()
+    for frame in (a, e):
+        for c in acols:
+            if frame[c].map(lambda v: isinstance(v, (list, np.ndarray))).any():
+                frame[c] = frame[c].map(_plain)
     if not ordered:
         sort = list(keys) if keys else acols
         a = a.sort_values(sort, kind="mergesort", na_position="first").reset_index(drop=True)

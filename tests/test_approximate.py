@@ -5,7 +5,7 @@ import pytest
 
 from tests.oracle import data_dir, duck
 from wellspring.plans import checks, ingest_sql
-from wellspring.plans.clustering import FEATURES, cluster_trajectories
+from wellspring.plans.clustering import access_trajectory_clusters_stability, best_overlap, cluster_access_trajectories, stable_clusters, trajectories
 
 
 def _rank_ok(values, v, q, e):
@@ -57,19 +57,33 @@ def test_reporting_areas(spark, scale):
 
 
 def test_clusters_separate_distinct_paths(spark):
-    # Made-up trajectories: two clearly different development paths, ten areas each.
-    rows = [(f"S{i}", 20.0 + i * 0.1, 2.0, 60.0, 1.0) for i in range(10)]
-    rows += [(f"F{i}", 80.0 + i * 0.1, 0.1, 95.0, 0.05) for i in range(10)]
-    feats = spark.createDataFrame(rows, "area_code string, " + ", ".join(f"{c} double" for c in FEATURES))
-    out = {r.area_code: r.cluster for r in cluster_trajectories(feats, k=2).collect()}
-    assert len({out[f"S{i}"] for i in range(10)}) == 1 and len({out[f"F{i}"] for i in range(10)}) == 1
-    assert out["S0"] != out["F0"]
-
-
-def test_clusters_on_landed_data(spark):
-    from wellspring.plans.clustering import cluster_access_trajectories
-
-    out = cluster_access_trajectories(spark, data_dir("sf0.001")).collect()
-    assert out and {r.cluster for r in out} <= set(range(5))
-    again = {r.area_code: r.cluster for r in cluster_access_trajectories(spark, data_dir("sf0.001")).collect()}
-    assert again == {r.area_code: r.cluster for r in out}
+    # Made-up trajectories: three clearly different development paths.
+    levels = {"low": 20.0, "mid": 60.0, "top": 95.0}
+    rows = [(f"{name}{i}", [level + i * 0.1 + 0.2 * year for year in range(48)]) for name, level in levels.items() for i in range(20)]
+    out = stable_clusters(spark.createDataFrame([*rows, ("none", None)], "area_code string, path array<double>")).collect()
+    assert {r.area_code[:3]: r.cluster for r in out} == {"low": 1, "mid": 2, "top": 3, "non": None}
+    assert all(r.stable and r.cluster == r.cluster_rerun == r.cluster_half for r in out if r.area_code != "none") and len(out) == 61
+
+
+def test_labels_are_matched_by_overlap():
+    assert best_overlap({(0, 2): 9, (1, 0): 5, (1, 2): 8, (2, 1): 1}, 3) == {0: 1, 1: 2, 2: 0}
+
+
+def test_trajectories_fill_gaps_and_ends(spark):
+    rows = [("A", t, y, v) for t, y, v in [("rural", 2001, 10.0), ("rural", 2003, 30.0), ("urban", 2002, 50.0), ("national", 2000, 1.0)]]
+    long = spark.createDataFrame([*rows, ("B", "rural", 2000, 5.0)], "area_code string, area_type string, y int, access_percentage double")
+    got = {r.area_code: r.path for r in trajectories(long.selectExpr("*", "make_date(y, 1, 1) AS year"), 2000, 2004).collect()}
+    assert got == {"A": [10.0, 10.0, 20.0, 30.0, 30.0, 50.0, 50.0, 50.0, 50.0, 50.0], "B": None}
+
+
+def test_clusters_on_landed_data_can_be_trusted(spark, mid):
+    root, con = mid
+    out = access_trajectory_clusters_stability(spark, root).toPandas()
+    assert set(out.area_code) == {a for a, in con.execute(ingest_sql.CELLS_CTE + "SELECT DISTINCT area_code FROM cells WHERE family = 'access'").fetchall()}
+    known = out.dropna(subset=["cluster"])
+    assert len(known) >= 100 and known.stable.mean() >= 0.8 and known.cluster.nunique() >= 3
+    groups = cluster_access_trajectories(spark, root).toPandas().dropna(subset=["cluster"])
+    assert groups.set_index("area_code").cluster.to_dict() == known.set_index("area_code").cluster.to_dict()
+    paths = np.array(groups.path.tolist())
+    within = sum(((p - p.mean(axis=0)) ** 2).sum() for p in (paths[groups.cluster == c] for c in set(groups.cluster)))
+    assert within <= 0.5 * ((paths - paths.mean(axis=0)) ** 2).sum()

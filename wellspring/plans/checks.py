@@ -130,14 +130,13 @@ def stress_anomalies(spark: SparkSession, root: str, z: float = 2.0) -> DataFram
     return out.filter(F.abs("z_score") > z)
 
 
-def gap_fill_interpolation(spark: SparkSession, root: str) -> DataFrame:
+def filled_series(access: DataFrame) -> DataFrame:
     """Every year of each access series' span; missing years filled by straight-line interpolation.
 
     Each present row looks ahead to the next one in a single window and emits itself plus the
     years up to it, so no year grid is joined back.
     """
-    long = ingest_access(spark, root).select("area_code", "area_type", F.year("year").alias("y1"),
-                                             F.col("access_percentage").alias("v1"))
+    long = access.select("area_code", "area_type", F.year("year").alias("y1"), F.col("access_percentage").alias("v1"))
     w = Window.partitionBy("area_code", "area_type").orderBy("y1")
     nxt = long.withColumns({"y2": F.lead("y1").over(w), "v2": F.lead("v1").over(w)})
     last = F.coalesce(F.col("y2") - 1, F.col("y1"))
@@ -149,6 +148,11 @@ def gap_fill_interpolation(spark: SparkSession, root: str) -> DataFrame:
                       filled.alias("filled"))
 
 
+def gap_fill_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    """The access series of all areas without gaps, for charts; see :func:`filled_series`."""
+    return filled_series(ingest_access(spark, root))
+
+
 def _line(df: DataFrame, keys, x: str, y: str) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_years"),
