@@ -1,6 +1,14 @@
+import random
+
 import pytest
 
 
+@pytest.fixture(autouse=True)
+def own_random_numbers(request):
+    """Texts that a test makes up don't depend on the tests before it."""
+    random.seed(request.node.name)
+
+
 @pytest.fixture(scope="session")
 def corpus(spark):
     """Make documents from texts; ids count from 0, and an extra column clashes with names that operators use."""

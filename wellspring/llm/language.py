@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ SIZES = (3, 4)
 UNKNOWN = "und"
 #: Texts of one language differ in topic, so beyond about this many subwords a longer text is no surer evidence.
 TOPIC = 200
+#: Parts of the learning texts that take turns in being judged by the others.
+FOLDS = 5
 
 #: Lower-cases A-Z and turns every other ASCII character but the letters into a space, so subwords see word ends.
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -81,6 +84,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _familiar(common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How common each subword is in each language, as a logarithm, and what a text of the language has on average."""
+    common = common / np.maximum(common.sum(axis=0), 1e-9)
+    familiar = np.log(common * BUCKETS + 0.01).astype(np.float32)
+    return familiar, (common * familiar).sum(axis=0)
+
+
 def _counts(docs: DataFrame) -> DataFrame:
     """Every document as its distinct subword buckets and their share, with its language and number of subwords."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +113,9 @@ def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs:
     """Fit a model to the columns ``text`` and ``lang``; None if no row has both.
 
     It learns from about ``sample`` whole texts of each language, drawn by a hash of the text, so memory on the driver
-    is bounded and reruns agree. A fifth of them calibrates: it sets how sharply scores fall off, and how unlike
-    the predicted language a text may be before it is rejected, so that about a share ``missed`` of the right predictions
-    is lost. With too few texts to calibrate, no text with letters is rejected.
+    is bounded and reruns agree. A fifth of them sets how sharply scores fall off. All of them, each compared with the
+    others, set how unlike the predicted language a text may be before it is rejected, so that about a share ``missed`` of
+    the right predictions is lost. With too few texts to calibrate, no text with letters is rejected.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = labelled.groupBy("lang").count().collect()
@@ -136,23 +146,29 @@ def train(labelled: DataFrame, sample: int = 500, dimensions: int = 16, epochs:
             weights -= 0.05 * step * np.outer(x, wrong)
             bias -= 0.001 * step * wrong
             table[buckets[i]] -= step * np.outer(shares[i], back)
-    common = np.zeros((BUCKETS, len(languages)))
-    for i in learn:
-        common[buckets[i], classes[i]] += shares[i]
-    common /= np.maximum(common.sum(axis=0), 1e-9)
-    familiar = np.log(common * BUCKETS + 0.01).astype(np.float32)
-    model = LanguageModel(languages, (table @ weights).astype(np.float32), bias, familiar, (common * familiar).sum(axis=0))
+    # Each fold's subwords on their own, so that texts can be compared with the texts of all other folds.
+    common = np.zeros((FOLDS, BUCKETS, len(languages)), np.float32)
+    fold = np.empty(len(rows), np.int64)
+    fold[order] = np.arange(len(rows)) % FOLDS
+    for i in range(len(rows)):
+        common[fold[i], buckets[i], classes[i]] += shares[i]
+    familiar, usual = _familiar(common.sum(axis=0))
+    model = LanguageModel(languages, (table @ weights).astype(np.float32), bias, familiar, usual)
     if len(held):
         raw = np.stack([shares[i] @ model.logits[buckets[i]] + bias for i in held])
         rows_, right = np.arange(len(held)), classes[held]
         loss = {s: -np.log(_softmax(s * raw)[rows_, right] + 1e-12).mean() for s in (0.25, 0.5, 1, 2, 4, 8)}
         model.sharpness = float(min(loss, key=loss.get))
-        scores = _softmax(model.sharpness * raw)
-        hit = scores.argmax(axis=1) == right
-        if hit.any():
-            means = np.stack([shares[i] @ familiar[buckets[i]] for i in held])
-            likeness = model.likeness(means, np.array([rows[i]["size"] for i in held]), right)
-            model.threshold = float(np.quantile(likeness[hit], missed))
+    if len(rows) >= 2 * FOLDS:
+        likeness = np.empty(len(rows))
+        for left_out in range(FOLDS):
+            own = np.flatnonzero(fold == left_out)
+            other, expected = _familiar(common.sum(axis=0) - common[left_out])
+            means = np.stack([shares[i] @ other[buckets[i]] for i in own])
+            likeness[own] = replace(model, usual=expected).likeness(means, np.array([rows[i]["size"] for i in own]), classes[own])
+        # A sample seldom shows its lowest values, so the tail of a normal distribution counts, too.
+        tail = likeness.mean() + NormalDist().inv_cdf(missed) * likeness.std()
+        model.threshold = float(min(np.quantile(likeness, missed), tail))
     return model
 
 
