@@ -39,7 +39,7 @@ def _literal(value: str | None, kind: str) -> str:
 
 
 def _statement(version: Mapping[str, Any]) -> str:
-    """The query that reads a version: each of its parts, without the partitions that later parts replaced."""
+    """The query that reads a version: each of its parts, without the partitions and rows that later parts replaced."""
     kinds = dict(version["columns"])
     columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in kinds.items())
     nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in kinds.items())
@@ -50,8 +50,12 @@ def _statement(version: Mapping[str, Any]) -> str:
         if part["empty"]:
             continue
         replaced = [" AND ".join(f"`{name}` <=> {_literal(value, kinds[name])}" for name, value in gone.items()) for gone in part["replaced"]]
-        where = f" WHERE NOT ({' OR '.join(f'({r})' for r in replaced)})" if replaced else ""
-        parts.append(f"SELECT {columns} FROM {version['format']}.`{part['folder']}`{settings}{where}")
+        conditions = [f"NOT ({r})" for r in replaced]
+        for gone in part["hidden"]:
+            same = " AND ".join(f"gone.`{k}` = part.`{k}`" for k in gone["keys"])
+            conditions.append(f"NOT EXISTS (SELECT 1 FROM parquet.`{gone['folder']}` AS gone WHERE {same})")
+        where = f" WHERE {' AND '.join(conditions)}" if conditions else ""
+        parts.append(f"SELECT {columns} FROM {version['format']}.`{part['folder']}`{settings} AS part{where}")
     return " UNION ALL ".join(parts) or f"SELECT {nothing} WHERE false"
 
 
@@ -70,7 +74,7 @@ def _write_part(df: DataFrame, path: str, partition_by: Sequence[str], format: s
     changed = [c for c in partition_by if dict(df.dtypes)[c] == "string" and read.get(c, "string") not in ("string", "void")]
     if changed:
         raise ValueError(f"text in the partition columns {changed} would read back as {[read[c] for c in changed]}")
-    return {"folder": folder, "replaced": [], "empty": not read}
+    return {"folder": folder, "replaced": [], "hidden": [], "empty": not read}
 
 
 def _whole(df: DataFrame, part: dict[str, Any], format: str, options: Mapping[str, Any] | None = None) -> dict[str, Any]:
@@ -159,3 +163,27 @@ def overwrite_partitions(df: DataFrame, name: str, path: str, partition_by: Sequ
 
     commit(spark, path, change)
     _point_table(spark, name, path)
+
+
+def replace_rows(df: DataFrame, name: str, path: str, gone: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet") -> None:
+    """Replace the rows whose keys are in ``gone``, a table of key columns without nulls, by the rows of ``df``.
+
+    Only ``df`` and the keys are written. Readers leave the replaced rows of earlier parts out by an anti join, until the
+    next :func:`write_table` starts a new version. Creates the table on first use.
+    """
+    spark = df.sparkSession
+    part = _write_part(df, path, partition_by, format)
+    keys = {"folder": f"{part['folder']}-keys", "keys": gone.columns}
+    gone.distinct().write.parquet(keys["folder"])
+
+    def change(content: str | None) -> str:
+        if content is None:
+            return json.dumps(_whole(df, part, format))
+        version = json.loads(content)
+        for earlier in version["parts"]:
+            earlier["hidden"].append(keys)
+        version["parts"].append(part)
+        return json.dumps(version)
+
+    commit(spark, path, change)
+    _point_table(spark, name, path)
