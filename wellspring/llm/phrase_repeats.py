@@ -116,7 +116,7 @@ def without_repeated_phrases(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     folder = f"{checkpoint_root(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     gathered(docs, shard_bytes).write.parquet(folder)
-    shards = docs.sparkSession.read.parquet(folder)
+    shards = docs.sparkSession.read.parquet(folder).select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
     found = repeated_windows(shards, word_units, passage_words, min(ANCHOR_WORDS, passage_words), earlier=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@ A text is a sequence of units: bytes, or words as 64-bit hashes. Its windows of
 by one. Each window has an anchor, the sub-sequence of ``gram`` units with the smallest hash in it, so equal windows
 have equal anchors; neighbouring windows with one anchor form a span. Spans are compared as wholes first, which settles
 copied text. Different spans can only share a window if they also agree on one side of the anchor, half way to the end
-of a window or more; where they do, their windows are compared one by one.
+of a window or more; where they do, their own text follows them to the task of their anchor, which compares window by
+window.
 """
 
 from __future__ import annotations
@@ -15,15 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wellspring.llm.text import mixed, prefix_sums, range_hashes, slices, with_lists
+from wellspring.llm.text import byte_sums, mixed, prefix_sums, range_hashes, slices
 from wellspring.session import reliable_checkpoint
 
-#: A slice's text as symbols, one for each unit, with the offsets of its documents.
+#: A slice's text as units, bytes or 64-bit hashes, with the offsets of its documents.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 PLACE_BITS = np.uint64(28)
-#: A span's place in one long: first window, number of windows (6 bits), and 13 bits on each side of the anchor.
+#: A span's print in one long: 32 bits of its content, 13 on each side of the anchor, and the number of windows (6 bits).
 SIDE_BITS = 13
-MOST_WINDOWS = 63
+WINDOW_BITS = 6
+MOST_WINDOWS = (1 << WINDOW_BITS) - 1
+#: Documents without an id come after all others.
+LAST_ID = (1 << 63) - 1
 
 
 def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
@@ -40,18 +44,18 @@ def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
     return (starts + ((least - starts) & low)).astype(np.int64)
 
 
-def spans(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Document, first window, packed place, anchor hash and content hash of every span of a slice."""
-    if len(symbols) < length:
+def spans(units: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Document, first window, print, anchor hash and content hash of every span of a slice."""
+    if len(units) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    sums = prefix_sums(symbols)
-    firsts = np.arange(len(symbols) - gram + 1)
+    sums = byte_sums(units) if units.dtype == np.uint8 else prefix_sums(units)
+    firsts = np.arange(len(units) - gram + 1)
     grams = range_hashes(sums, firsts, firsts + gram)
     anchors = _anchors(grams, length - gram + 1)
     of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchors)]
     inside = np.flatnonzero(np.arange(len(anchors)) + length <= offsets[of + 1])
     if not len(inside):
-        return spans(symbols[:0], offsets[:1], length, gram)
+        return spans(units[:0], offsets[:1], length, gram)
     anchor, document = anchors[inside], of[inside]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(document) != 0)]))
     n = np.diff(np.append(new, len(inside)))
@@ -59,83 +63,103 @@ def spans(symbols: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
     content = range_hashes(sums, at, at + n - 1 + length)
     # Of the units of a window beside its anchor, at least half lie on one side.
     half = -(-(length - gram) // 2)
-    place = (at - offsets[document]) << 6 | n
+    prints = content >> np.uint64(32)
     for first, last in ((middle - half, middle + gram), (middle, middle + gram + half)):
         whole = (first >= offsets[document]) & (last <= offsets[document + 1])
         side = range_hashes(sums, np.where(whole, first, at), np.where(whole, last, at + n - 1 + length))
-        place = place << SIDE_BITS | (side >> np.uint64(64 - SIDE_BITS)).astype(np.int64)
-    return document, at - offsets[document], place, grams[middle], content
+        prints = prints << np.uint64(SIDE_BITS) | side >> np.uint64(64 - SIDE_BITS)
+    prints = prints << np.uint64(WINDOW_BITS) | n.astype(np.uint64)
+    return document, at - offsets[document], prints.view(np.int64), grams[middle], content
+
+
+def _ids(rows: pa.RecordBatch) -> np.ndarray:
+    """The ids that order the documents."""
+    return rows.column(1).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
 
 
 def _span_rows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
     """Spans of all documents; those that equal spans of the same slice settle are marked and spread at random.
 
-    Unless ``earlier``, equal spans of one document are one row.
+    Unless ``earlier``, equal spans of one document are one row. Spans stay in the order of the text, which lets the
+    shuffle compress what neighbours have in common.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                document, at, place, anchor, content = spans(*units(data, offsets), length, gram)
-                ids = rows.column(0).to_numpy(zero_copy_only=False)[document]
+                document, at, prints, anchor, content = spans(*units(data, offsets), length, gram)
+                if not len(at):
+                    continue
+                ids = _ids(rows)[document]
                 order = np.lexsort((ids, content))
-                fresh = np.concatenate([[True], np.diff(content[order]) != 0]) if len(order) else np.zeros(0, bool)
+                fresh = np.concatenate([[True], np.diff(content[order]) != 0])
                 group = np.cumsum(fresh) - 1
-                smallest = ids[order][fresh][group] if len(order) else ids
-                many = np.bincount(group, minlength=1)[group] > 1 if len(order) else fresh
                 sure, spare = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
-                sure[order] = ids[order] > smallest if earlier else many
-                spare[order] = ids[order] > smallest if earlier else ~fresh
+                sure[order] = ids[order] > ids[order][fresh][group] if earlier else np.bincount(group)[group] > 1
+                spare[order] = sure[order] if earlier else ~fresh
                 alone = mixed(content + mixed(ids.astype(np.uint64) + mixed(at.astype(np.uint64))))
-                anchor, content = np.where(spare, alone, anchor), np.where(spare, alone, content)
-                kept = order if earlier else order[fresh | (np.diff(ids[order], prepend=ids[order][:1]) != 0)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[kept]) for x in (ids, place, anchor.view(np.int64), content.view(np.int64), sure)],
-                    ["doc_id", "place", "anchor", "content", "sure"])
+                anchor = np.where(spare, alone, anchor).view(np.int64)
+                kept = slice(None) if earlier else np.sort(order[fresh | (np.diff(ids[order], prepend=ids[order][:1]) != 0)])
+                keys = rows.column(0).to_numpy(zero_copy_only=False)[document]
+                yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (keys, ids, anchor, prints, at << 1 | sure)],
+                                                 ["key", "doc_id", "anchor", "print", "place"])
 
-    return docs.mapInArrow(run, "doc_id long, place long, anchor long, content long, sure boolean")
+    return docs.mapInArrow(run, "key long, doc_id long, anchor long, print long, place long")
 
 
-def _window_rows(docs: DataFrame, units: Units, length: int) -> DataFrame:
-    """Every window of the spans in the column ``open``, by its hash."""
+def _stretches(units: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches of ``units`` one after another, and their offsets."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return units[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)], offsets
+
+
+def _open_rows(docs: DataFrame, units: Units, length: int, gram: int) -> DataFrame:
+    """The spans in the column ``open`` with their anchor and ``content``, the units of all their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
-                symbols, starts = units(data, offsets)
-                sums, opened = prefix_sums(symbols), rows.column(2)
-                lists = np.repeat(np.arange(len(opened)), np.diff(opened.offsets.to_numpy()))
-                flat = opened.flatten()
-                at, n = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-                document = np.repeat(lists, n)
-                place = np.repeat(at, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                first = starts[document] + place
+                own, starts = units(data, offsets)
+                opened = rows.column(3)
+                document = np.repeat(np.arange(len(opened)), np.diff(opened.offsets.to_numpy()))
+                at, n = (opened.flatten().field(i).to_numpy() for i in (0, 1))
+                own, starts = _stretches(own, starts[document] + at, n + length - 1)
+                stretch, first, prints, anchor, _ = spans(own, starts, length, gram)
+                content, ends = _stretches(own, starts[stretch] + first, (prints & MOST_WINDOWS) + length - 1)
+                content = pa.Array.from_buffers(pa.binary(), len(first), [None, *map(pa.py_buffer, ((ends * own.itemsize).astype(np.int32), content))])
+                keys, ids = rows.column(0).to_numpy(zero_copy_only=False), _ids(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows.column(0).to_numpy(zero_copy_only=False)[document]), pa.array(place),
-                     pa.array(range_hashes(sums, first, first + length).view(np.int64))], ["doc_id", "at", "content"])
+                    [*map(pa.array, (keys[document[stretch]], ids[document[stretch]], anchor.view(np.int64), at[stretch] + first)), content],
+                    ["key", "doc_id", "anchor", "at", "content"])
 
-    return docs.mapInArrow(run, "doc_id long, at long, content long")
+    return docs.mapInArrow(run, "key long, doc_id long, anchor long, at long, content binary")
 
 
-def _joined(runs: pa.ListArray) -> pa.ListArray:
-    """The same windows in as few runs as possible."""
-    lists = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
-    flat = runs.flatten()
+def _runs(marks: pa.ListArray) -> pa.ListArray:
+    """Marked windows in as few runs as possible. A mark is a window and 63 bits, for it and those that follow."""
+    flat = marks.flatten()
+    bits = np.unpackbits(flat.field(1).to_numpy().view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int8)
+    steps = np.diff(bits, axis=1, prepend=np.int8(0))  # bit 63 is never set, so every run ends
+    row, begin = np.nonzero(steps == 1)
+    n = np.nonzero(steps == -1)[1] - begin
     # Runs of all lists on one line, far enough apart that those of different lists never touch.
-    first = lists << 32 | flat.field(0).to_numpy()
+    lists = np.repeat(np.arange(len(marks)), np.diff(marks.offsets.to_numpy()))
+    first = (lists << 32 | flat.field(0).to_numpy())[row] + begin
     order = np.argsort(first)
-    first, end = first[order], np.maximum.accumulate((first + flat.field(1).to_numpy())[order])
+    first, end = first[order], np.maximum.accumulate((first + n)[order])
     new = np.flatnonzero(np.concatenate([np.ones(min(1, len(first)), bool), first[1:] > end[:-1]]))
     last = np.append(new[1:], len(first))[:len(new)] - 1
     parts = pa.StructArray.from_arrays([pa.array(first[new] & 0xFFFFFFFF), pa.array(end[last] - first[new])], ["at", "n"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first[new] >> 32, np.arange(len(runs) + 1)).astype(np.int32)), parts)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first[new] >> 32, np.arange(len(marks) + 1)).astype(np.int32)), parts)
 
 
-def _with_joined_runs(rows: DataFrame) -> DataFrame:
-    """``rows`` of ``doc_id`` and arrays of runs, with touching runs joined."""
+def _runs_by_key(marks: DataFrame, *kinds: str) -> DataFrame:
+    """For every ``key``, the runs of the windows that ``at`` and ``mask`` name, for each kind in which they count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(_joined, batch.columns[1:])], batch.schema.names)
+        for rows in (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256)):
+            yield pa.RecordBatch.from_arrays([rows.column(0), *map(_runs, rows.columns[1:])], rows.schema.names)
 
-    return rows.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} array<struct<at: long, n: long>>" for name in rows.columns[1:])]))
+    # The single marks are shuffled, not partial lists: hardly any task has two of one text.
+    lists = marks.repartition("key").groupBy("key").agg(*(F.collect_list(F.when(F.col(kind), F.struct("at", "mask"))).alias(kind) for kind in kinds))
+    return lists.mapInArrow(run, ", ".join(["key long", *(f"{kind} array<struct<at: long, n: long>>" for kind in kinds)]))
 
 
 def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earlier: bool) -> DataFrame:
@@ -143,46 +167,53 @@ def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earl
 
     With ``earlier``, a window counts if a document with a smaller id holds it too, and all such windows are in
     ``runs``. Otherwise it counts if it occurs anywhere else, the same document included, and ``runs`` has it at least
-    once for each document that holds it. For documents without any, ``runs`` is null. ``docs`` has the columns
-    ``doc_id`` (long, unique, not null) and ``text``.
+    once for each document that holds it. Runs may touch or overlap. ``docs`` has the columns
+    ``key`` (long, not nullable), ``doc_id`` (long) and ``text``; rows with one key have to be equal.
 
     All spans are shuffled once, by anchor. Equal spans within a slice of a task are reduced to one before that, so a
-    passage in a third of all documents is no heavier than others.
+    passage in a third of all documents is no heavier than others. The texts are shuffled once, by key: the spans that
+    are compared window by window and the result are read from the same shuffle.
     """
     gram = max(gram, length + 1 - MOST_WINDOWS)
-    side = (1 << SIDE_BITS) - 1
+    bits = lambda shift: F.shiftright("print", shift).bitwiseAND((1 << SIDE_BITS) - 1)
     rows = (_span_rows(docs, units, length, gram, earlier).repartition("anchor")
-            .withColumn("left", F.shiftright("place", SIDE_BITS).bitwiseAND(side)).withColumn("right", F.col("place").bitwiseAND(side)))
-    same = Window.partitionBy("anchor", "content")
+            .withColumn("sure", F.col("place").bitwiseAND(1) == 1)
+            .withColumn("met", F.count("*").over(Window.partitionBy("anchor")) > 1).where("met or sure")
+            .withColumn("left", bits(WINDOW_BITS + SIDE_BITS)).withColumn("right", bits(WINDOW_BITS)))
+    same = Window.partitionBy("anchor", "print")
 
     def related(on: str) -> Column:
         window = Window.partitionBy("anchor", on)
-        return F.min("content").over(window) < F.max("content").over(window)
+        return F.min("print").over(window) < F.max("print").over(window)
 
     rows = (rows.withColumn("first_id", F.min("doc_id").over(same))
             .withColumn("others", F.lit(False) if earlier else F.count("*").over(same) > 1)
             .withColumn("open", (related("left") | related("right")) & (F.col("doc_id") == F.col("first_id")))
             .withColumn("sure", F.col("sure") | F.col("others") | (F.lit(earlier) & (F.col("doc_id") > F.col("first_id"))))
             .where("sure or open"))
-    run = F.struct(F.shiftright("place", 2 * SIDE_BITS + 6).alias("at"),
-                   F.shiftright("place", 2 * SIDE_BITS).bitwiseAND(MOST_WINDOWS).alias("n"))
-    marks = reliable_checkpoint(_with_joined_runs(rows.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("sure"), run)).alias("runs"), F.collect_list(F.when(F.col("open"), run)).alias("open"))))
-    opened = with_lists(docs, marks.where(F.size("open") > 0).select("doc_id", "open"), "open", 32, "inner")
-    same = Window.partitionBy("content")
-    found = F.col("doc_id") > F.min("doc_id").over(same) if earlier else F.count("*").over(same) > 1
-    windows = _window_rows(opened, units, length).withColumn("found", found).where("found")
-    single = windows.groupBy("doc_id").agg(F.collect_list(F.struct("at", F.lit(1).cast("long").alias("n"))).alias("runs"))
-    found = marks.select("doc_id", "runs").where(F.size("runs") > 0).union(single)
-    found = reliable_checkpoint(_with_joined_runs(found.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))))
-    return with_lists(docs, found, "runs", 32, "left")
+    full = F.expr(f"shiftrightunsigned(-1L, 64 - cast(print & {MOST_WINDOWS} as int))")
+    marks = reliable_checkpoint(_runs_by_key(rows.select("key", F.shiftright("place", 1).alias("at"), full.alias("mask"), "sure", "open"), "sure", "open"))
+
+    texts = docs.select("key", "doc_id", "text").repartition("key")
+    opened = texts.join(marks.where(F.size("open") > 0).select("key", "open"), "key").select("key", "doc_id", "text", "open")
+    width = 1 if units(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].dtype == np.uint8 else 8
+    last = F.floor(F.octet_length("content") / width).cast("int") - length
+    window = F.xxhash64(F.substring("content", F.col("i") * width + 1, F.lit(length * width)))
+    same = Window.partitionBy("anchor", "window")
+    again = F.col("doc_id") > F.min("doc_id").over(same) if earlier else F.count("*").over(same) > 1
+    found = (_open_rows(opened, units, length, gram).repartition("anchor").withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+             .select("key", "doc_id", "anchor", "at", "i", window.alias("window")).withColumn("again", again).where("again")
+             .groupBy("anchor", "key", "at").agg(F.expr("bit_or(shiftleft(1L, i))").alias("mask")).select("key", "at", "mask"))
+    found = _runs_by_key(found.withColumn("found", F.lit(True)), "found")
+    runs = F.concat(*(F.coalesce(name, F.array().cast("array<struct<at: long, n: long>>")) for name in ("sure", "found")))
+    return texts.join(marks.select("key", "sure"), "key", "left").join(found, "key", "left").select("doc_id", "text", runs.alias("runs"))
 
 
 def covered(runs: pa.Array, sizes: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """For each document, which of its units lie in a repeated window."""
     for found, size in zip(runs, sizes):
         steps = np.zeros(size + 1, np.int64)
-        if found.is_valid and len(found.values):
+        if len(found.values):
             at, n = found.values.field(0).to_numpy(), found.values.field(1).to_numpy()
             np.add.at(steps, at, 1)
             np.add.at(steps, at + n - 1 + length, -1)

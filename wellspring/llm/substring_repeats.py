@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellspring.llm.repeats import covered, repeated_windows
-from wellspring.llm.text import documents, mixed, slices
+from wellspring.llm.text import documents, slices
 
 STRING_BYTES = 50
 ANCHOR_BYTES = 16
 
-_SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
-
 
 def byte_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of a slice as symbols."""
-    return _SYMBOLS[data], offsets
+    """Bytes of a slice."""
+    return data, offsets
 
 
 def without_earlier_strings(docs: DataFrame, string_bytes: int = STRING_BYTES) -> DataFrame:
@@ -27,9 +25,11 @@ def without_earlier_strings(docs: DataFrame, string_bytes: int = STRING_BYTES) -
 
     Texts are UTF-8 bytes and strings have ``string_bytes`` of them. Returns ``doc_id``, ``kept`` (binary, since a cut
     may fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of cuts. Strings are judged on
-    the texts as they come. A null text is empty. Ids have to be unique and not null.
+    the texts as they come. A null text is empty. Documents without an id come after all others, and documents that
+    share an id, or have none, lose nothing to each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     found = repeated_windows(docs, byte_units, string_bytes, min(ANCHOR_BYTES, string_bytes), earlier=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
