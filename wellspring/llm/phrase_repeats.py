@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellspring.llm.repeats import repeated_windows
-from wellspring.llm.text import documents, slices, word_hashes, words
+from wellspring.llm.text import documents, slices, unpacked, word_hashes, words
 from wellspring.session import checkpoint_root
 
 PASSAGE_WORDS = 35
@@ -120,7 +120,7 @@ def without_repeated_phrases(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     found = repeated_windows(shards, word_units, passage_words, min(ANCHOR_WORDS, passage_words), earlier=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        for row in (batch.slice(i, 1) for batch in unpacked(batches) for i in range(batch.num_rows)):
             parts = row.column(1)[0].as_py().encode().split()
             gone = np.zeros(len(parts), bool)
             runs = row.column(2).flatten()

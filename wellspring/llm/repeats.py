@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wellspring.llm.text import byte_sums, mixed, prefix_sums, range_hashes, slices
+from wellspring.llm.text import byte_sums, mixed, packed, prefix_sums, range_hashes, slices, unpacked
 from wellspring.session import reliable_checkpoint
 
 #: A slice's text as units, bytes or 64-bit hashes, with the offsets of its documents.
@@ -115,7 +115,7 @@ def _stretches(units: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple
 def _open_rows(docs: DataFrame, units: Units, length: int, gram: int) -> DataFrame:
     """The spans in the column ``open`` with their anchor and ``content``, the units of all their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             for rows, data, offsets in slices(batch, "text"):
                 own, starts = units(data, offsets)
                 opened = rows.column(3)
@@ -167,7 +167,7 @@ def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earl
 
     With ``earlier``, a window counts if a document with a smaller id holds it too, and all such windows are in
     ``runs``. Otherwise it counts if it occurs anywhere else, the same document included, and ``runs`` has it at least
-    once for each document that holds it. Runs may touch or overlap. ``docs`` has the columns
+    once for each document that holds it. Runs may touch or overlap, and ``text`` is packed. ``docs`` has the columns
     ``key`` (long, not nullable), ``doc_id`` (long) and ``text``; rows with one key have to be equal.
 
     All spans are shuffled once, by anchor. Equal spans within a slice of a task are reduced to one before that, so a
@@ -194,7 +194,8 @@ def repeated_windows(docs: DataFrame, units: Units, length: int, gram: int, earl
     full = F.expr(f"shiftrightunsigned(-1L, 64 - cast(print & {MOST_WINDOWS} as int))")
     marks = reliable_checkpoint(_runs_by_key(rows.select("key", F.shiftright("place", 1).alias("at"), full.alias("mask"), "sure", "open"), "sure", "open"))
 
-    texts = docs.select("key", "doc_id", "text").repartition("key")
+    # Without nulls, no join adds a filter of its own, so both read one shuffle.
+    texts = packed(docs.select("key", "doc_id", "text")).withColumn("key", F.coalesce("key", F.lit(0))).repartition("key")
     opened = texts.join(marks.where(F.size("open") > 0).select("key", "open"), "key").select("key", "doc_id", "text", "open")
     width = 1 if units(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].dtype == np.uint8 else 8
     last = F.floor(F.octet_length("content") / width).cast("int") - length

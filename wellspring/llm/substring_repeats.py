@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellspring.llm.repeats import covered, repeated_windows
-from wellspring.llm.text import documents, slices
+from wellspring.llm.text import documents, slices, unpacked
 
 STRING_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 
 
 def byte_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +33,7 @@ def without_earlier_strings(docs: DataFrame, string_bytes: int = STRING_BYTES) -
     found = repeated_windows(docs, byte_units, string_bytes, min(ANCHOR_BYTES, string_bytes), earlier=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             for rows, data, offsets in slices(batch, "text"):
                 sizes = np.diff(offsets)
                 kept, removed, cuts = [], [], []

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wellspring.session import table_path
@@ -53,7 +54,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
     """
     if not batch.num_rows:
         return
-    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string()).fill_null("")
+    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
@@ -64,6 +65,27 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         first = last
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``text`` compressed, each text by itself, which halves what a shuffle of texts writes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for rows, data, offsets in (part for batch in batches for part in slices(batch, "text")):
+            yield _with_text(rows, pa.array([pack(data[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary()))
+
+    return docs.mapInArrow(run, ", ".join(f"`{c}` {'binary' if c == 'text' else t}" for c, t in docs.dtypes))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of :func:`packed` rows with their texts, a slice at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for rows, data, offsets in (part for batch in batches for part in slices(batch, "text")):
+        yield _with_text(rows, pa.array([unpack(data[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary()).cast(pa.string()))
+
+
+def _with_text(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([texts if name == "text" else rows.column(i) for i, name in enumerate(rows.schema.names)], rows.schema.names)
+
+
 def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = is_space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the offsets of each document's words; ``gap`` marks separating bytes."""
     if not len(data):
