@@ -6,6 +6,7 @@ Everything here is an expression or aggregate of Spark SQL, so the scan runs wit
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -24,6 +25,26 @@ MIXED = r"(?s)^(?=.*[0-9])(?=.*[A-Za-z])"
 #: A string is reported if it is this many times (as a logarithm) likelier to be random than to be an identifier.
 EVIDENCE = math.log(1e6)
 CODES = 128
+#: Items of an array that :func:`running` takes at a time.
+BLOCK = 256
+
+
+def running(items: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each item of an array, where ``step`` takes the state before it and the item.
+
+    A growing array is copied for every item that joins it, so items are taken in blocks, which keeps long arrays fast.
+    """
+    last = lambda states: F.element_at(states, -1)
+    blocks = F.transform(F.array(items), lambda own: F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(own), F.lit(BLOCK)), lambda i: i < F.size(own)), lambda i: F.slice(own, i + 1, F.lit(BLOCK))))[0]
+
+    def within(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(zero), lambda states, block: F.concat(states, F.array(F.aggregate(block, last(states), step))))
+        states = F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda block, state: F.slice(
+            F.aggregate(block, F.array(state), lambda states, item: F.concat(states, F.array(step(last(states), item)))), F.lit(2), F.lit(BLOCK)))
+        return F.flatten(states)
+
+    return F.transform(F.array(blocks), within)[0]
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -34,21 +55,38 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(whole, F.length).alias("size"), value.alias("value"))
+
+    def placed(parts: Column) -> Column:
+        ends = running(parts, F.lit(0), lambda end, part: end + part["gap"] + part["size"])
+        return F.zip_with(parts, ends, lambda part, end: F.struct((end - part["size"]).alias("start"), end.alias("end"), part["value"].alias("value")))
+
+    matches = F.filter(parts, lambda part: part["size"].isNotNull())  # text follows the last match
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(F.rlike(text, F.lit(pattern)), F.transform(F.array(matches), placed)[0]).otherwise(empty)
+
+
+def untouched(strings: Column, spans: Column) -> Column:
+    """The matches in ``strings`` that overlap none of ``spans``."""
+    def item(rank: int) -> Callable[[Column], Column]:
+        value = (lambda m: m["value"]) if rank else (lambda m: F.lit(None).cast("string"))
+        return lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), value(m).alias("value"))
 
-    def add(found: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + part["gap"]
-        item = F.struct(start.alias("start"), (start + part["size"]).alias("end"), part["value"].alias("value"))
-        return F.when(part["size"].isNull(), found).otherwise(F.concat(found, F.array(item)))
+    def apart(items: Column) -> Column:
+        reach = running(items, F.lit(0), lambda end, m: F.when(m["rank"] == 0, F.greatest(end, m["end"])).otherwise(end))
+        follow = F.reverse(running(F.reverse(items), F.lit(2**31 - 1), lambda start, m: F.when(m["rank"] == 0, m["start"]).otherwise(start)))
+        return F.filter(F.arrays_zip(items.alias("m"), reach.alias("reach"), follow.alias("follow")),
+                        lambda x: (x["m"]["rank"] == 1) & (x["reach"] <= x["m"]["start"]) & (x["follow"] >= x["m"]["end"]))
 
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, empty, add)).otherwise(empty)
+    items = F.array_sort(F.concat(F.transform(spans, item(0)), F.transform(strings, item(1))))
+    return F.when((F.size(strings) == 0) | (F.size(spans) == 0), strings).otherwise(F.transform(
+        F.transform(F.array(items), apart)[0], lambda x: F.struct(x["m"]["start"].alias("start"), x["m"]["end"].alias("end"), x["m"]["value"].alias("value"))))
 
 
 def _pairs(text: Column) -> Column:
     """Number of every pair of neighbouring characters; those beyond ASCII count as one character."""
-    code = lambda i: F.least(F.ascii(F.substring(text, i, F.lit(1))), F.lit(CODES - 1))
-    places = F.when(F.length(text) > 1, F.sequence(F.lit(1), F.length(text) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: code(i) * CODES + code(i + 1))
+    codes = F.transform(F.split(text, ""), lambda c: F.least(F.ascii(c), F.lit(CODES - 1)))
+    n = F.greatest(F.length(text) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, F.lit(1), n), F.slice(codes, F.lit(2), n), lambda a, b: a * CODES + b)
 
 
 def character_evidence(samples: DataFrame) -> list[float]:
@@ -123,8 +161,7 @@ def find_secrets(docs: DataFrame, evidence: list[float]) -> DataFrame:
         total = F.aggregate(_pairs(m["value"]), F.lit(0.0), lambda s, pair: s + F.get(ratios, pair))
         return F.rlike(m["value"], F.lit(MIXED)) & (total > EVIDENCE)
 
-    apart = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    more = F.transform(F.filter("strings", lambda m: apart(m) & likely(m)), lambda m: _span(m, RANDOM))
+    more = F.transform(untouched(F.filter("strings", likely), F.col("base")), lambda m: _span(m, RANDOM))
     return found.select("doc_id", F.array_sort(F.concat("base", more)).alias("secrets"))
 
 
