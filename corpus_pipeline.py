@@ -31,9 +31,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item. Each is judged by its own text, also where ids are missing or repeated."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.withColumn("doc_id", key), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return docs.join(leaks.select(F.col("doc_id").alias("leaked")).distinct(), key == F.col("leaked"), "left_anti")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
