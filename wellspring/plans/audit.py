@@ -135,12 +135,13 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def file_order_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct record of a family numbered in one global file order (export time, file, line)."""
-    recs = all_raw_records(spark, root).select("family", "record_id", "file_name", "line_no") \
-        .dropDuplicates(["family", "record_id"])
-    files = export_files(spark, root).select("file_name", "exported_at")
-    timed = join_small(recs, files, "file_name")
-    pos = with_position(timed, ["exported_at", "file_name", "line_no", "record_id"], partition_by=["family"])
-    return pos.select("family", "record_id", "position", "file_name", F.col("line_no").alias("file_position"))
+    files = with_position(export_files(spark, root).select("file_name", "exported_at"), ["exported_at", "file_name"], name="file_number")
+    # Records carry the number of their file through the sort, since names take most of its memory.
+    recs = join_small(all_raw_records(spark, root), files.select("file_name", "file_number"), "file_name")
+    recs = recs.select("family", "record_id", "file_number", "line_no").dropDuplicates(["family", "record_id"])
+    pos = with_position(recs, ["file_number", "line_no", "record_id"], partition_by=["family"])
+    return join_small(pos, files.select("file_number", "file_name"), "file_number").select(
+        "family", "record_id", "position", "file_name", F.col("line_no").alias("file_position"))
 
 
 def drop_file_row_range(spark: SparkSession, root: str,
