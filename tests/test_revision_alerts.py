@@ -7,7 +7,7 @@ import pytest
 
 from tests.zone import HEADER
 from wellspring.sources.landing import RECORD_SCHEMA
-from wellspring.streaming.alerts import moved, stream_revision_alerts
+from wellspring.streaming.alerts import moved, revisions, stream_revision_alerts
 from wellspring.streaming.landings import EXPORT_FILES_SCHEMA
 
 # All files and values are made up: the day of export, and the value of one area and year, by file in landing order.
@@ -47,3 +47,12 @@ def test_alerts_do_not_depend_on_batches_or_stops(spark, scratch, land, together
 def test_moves_are_judged_as_decimals():
     assert not moved(6.3, 8.3, 2) and not moved(8.3, 6.3, 2) and moved(6.3, 8.300001, 2)
     assert not moved(None, 9.0, 2) and not moved(9.0, None, 2) and not pd.isna(moved(1.0, 1.0, 2))
+
+
+def test_files_are_applied_in_landing_order():
+    # Landing time, file, export time, line, record, category, year and value; made up, out of order and with a copy.
+    first, late, last = (1, 7, 10, 1, 1, "overall", 2001, 50.0), (2, 5, 5, 1, 2, "overall", 2001, 90.0), (3, 6, 20, 1, 3, "overall", 2001, 60.0)
+    winners = {}
+    assert revisions([last, late, first, last, (3, 6, 20, 0, 4, "overall", 2001, 99.0)], winners, 2) == [("overall", 2001, 6, 50.0, 60.0)]
+    assert winners == {"2001 overall": [20, 1, 3, 60.0]}
+    assert revisions([(4, 8, 30, 1, 5, "overall", 2001, float("nan"))], winners, 2) == [] and winners["2001 overall"][3] is None

@@ -8,6 +8,7 @@ checkpoint holds each of them exactly once, however often the stream stops.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -25,7 +26,7 @@ from wellspring.streaming.landings import landed_stream, run_to_end, stream_chec
 THRESHOLDS = {"service": 2, "stress": 3}
 ALERT_SCHEMA = ("family string, area_code string, category string, year int, file_id bigint, old_value double, "
                 "new_value double")
-RECORD_ORDER = ["exported_us", "line_no", "record_id"]
+RECORD_ORDER = ("landed_us", "file_id", "exported_us", "line_no", "record_id", "category", "year", "value")
 
 
 def moved(old: float | None, new: float | None, threshold: float) -> bool:
@@ -33,31 +34,35 @@ def moved(old: float | None, new: float | None, threshold: float) -> bool:
     return old is not None and new is not None and abs(Decimal(repr(new)) - Decimal(repr(old))) > threshold
 
 
-def revisions(records: pd.DataFrame, winners: dict[str, list], threshold: float) -> list[tuple]:
-    """Apply the records of one area, file by file in landing order, to the ``winners`` of its cells.
+def revisions(records: list[tuple], winners: dict[str, list], threshold: float) -> list[tuple]:
+    """Apply the ``records`` of one area (columns ``RECORD_ORDER``), file by file in landing order, to the ``winners`` of its cells.
 
     A winner is its place in the newest-wins order and its value. Returns category, year, file, old and new value of
     every significant move.
     """
     found = []
-    ordered = records.sort_values(["landed_us", "file_id", *RECORD_ORDER])
     # The last record of a file is the one that competes for a cell.
-    for row in ordered.drop_duplicates(["file_id", "category", "year"], keep="last").itertuples():
-        cell, place = f"{row.year} {row.category}", [row.exported_us, row.line_no, row.record_id]
+    last = {(file_id, category, year): (place, value)
+            for _, file_id, *place, category, year, value in sorted(records, key=lambda record: record[:5])}
+    # Each file keeps the place of its first record in the landing order.
+    for (file_id, category, year), (place, value) in last.items():
+        cell = f"{year} {category}"
         before = winners.get(cell)
         if before is None or place > before[:3]:
-            winners[cell] = [*place, None if pd.isna(row.value) else row.value]
+            winners[cell] = [*place, None if value is None or math.isnan(value) else value]
             if before and moved(before[3], winners[cell][3], threshold):
-                found.append((row.category, row.year, row.file_id, before[3], winners[cell][3]))
+                found.append((category, year, file_id, before[3], winners[cell][3]))
     return found
 
 
 def _alerts(key: tuple[str, str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # Most areas have few records at a time, for which plain tuples are much faster than table operations.
+    records = [record for part in parts for record in zip(*[part[c].tolist() for c in RECORD_ORDER])]
     winners = json.loads(state.get[0]) if state.exists else {}
-    found = revisions(pd.concat(list(parts)), winners, THRESHOLDS[key[0]])
+    found = revisions(records, winners, THRESHOLDS[key[0]])
     state.update((json.dumps(winners),))
-    rows = pd.DataFrame(found, columns=["category", "year", "file_id", "old_value", "new_value"])
-    yield rows.assign(family=key[0], area_code=key[1])[[c.split()[0] for c in ALERT_SCHEMA.split(", ")]]
+    if found:
+        yield pd.DataFrame([(*key, *alert) for alert in found], columns=[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
 
 
 def stream_revision_alerts(spark: SparkSession, landing_dir: str, files: DataFrame, sink: str,
