@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wellspring.functions.measures import utc_day
 from wellspring.operators.joins import join_small
 from wellspring.plans.audit import rejection_reason
-from wellspring.plans.incremental import merge_cells, read_store
+from wellspring.plans.incremental import merge_cells, read_store, store_buckets
 from wellspring.plans.ingest import winning_cells
 from wellspring.plans.staging import competing_records
 from wellspring.session import checkpoint_root
@@ -127,6 +127,7 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
     run that finds the file registered.
     """
     waiting = f"{store}_waiting"
+    buckets = store_buckets(files)
     ckpt = checkpoint or stream_checkpoint(spark, "ingest_exports", landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +144,7 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
         (batch.join(files.select("file_name"), "file_name", "left_anti").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(waiting))
-        merge_cells(spark, winning_cells(competing_records(spark, root, raw=batch, files=files)), store)
+        merge_cells(spark, winning_cells(competing_records(spark, root, raw=batch, files=files)), store, buckets=buckets)
         batch.unpersist()
 
     q = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
@@ -154,7 +155,7 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
         found = winning_cells(competing_records(spark, root, raw=held, files=files))
         missing = found.join(read_store(spark, store).select("file_name").distinct(), "file_name", "left_anti")
         if not missing.isEmpty():
-            merge_cells(spark, found, store)
+            merge_cells(spark, found, store, buckets=buckets)
     return read_store(spark, store)
 
 
