@@ -1,5 +1,6 @@
 """The cited extract: its rows follow from the landed tables, and its CSV files give back what was written."""
 
+import glob
 import math
 
 import pytest
@@ -48,3 +49,9 @@ def test_new_extract_replaces_the_old_one_and_reports_types(spark, scratch, capl
     assert extracts.differing_types(spark, path, second)["area_code"] == ("string", "int") and "area_code" in caplog.text
     # Whoever opened the first extract before can read on.
     assert first.count() == n
+
+
+def test_files_are_compressed(spark, scratch):
+    extracts.publish_cited_extract(spark, write_zone(spark, f"{scratch}/zone"), f"{scratch}/extract")
+    files = glob.glob(f"{current_folder(spark, f'{scratch}/extract')}/family=*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)

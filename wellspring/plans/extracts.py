@@ -50,11 +50,11 @@ def differing_types(spark: SparkSession, path: str, published: DataFrame) -> dic
 def publish_cited_extract(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Replace the extract at ``path`` by the current series; returns the rows as read back from the files.
 
-    The files lie in a folder for each family, have a header and hold a million rows at the most. Text comes back as it
+    The files lie in a folder for each family, are compressed with gzip, have a header and hold a million rows at the most. Text comes back as it
     was, and null and NaN stay apart. Columns whose types a reader would infer otherwise are logged.
     """
     path = path or f"{Layers.from_session(spark).presentation_dir}/cited_extract"
-    extract = write_path(cited_series(spark, root), path, "csv", ["family"], ROUND_TRIP | {"maxRecordsPerFile": ROWS_PER_FILE})
+    extract = write_path(cited_series(spark, root), path, "csv", ["family"], ROUND_TRIP | {"maxRecordsPerFile": ROWS_PER_FILE, "compression": "gzip"})
     for name, (kind, inferred) in differing_types(spark, path, extract).items():
         log.warning("%s is published as %s, but its text looks like %s", name, kind, inferred)
     return extract
