@@ -76,6 +76,20 @@ def test_daily_landings_count_each_file_once(spark, scratch):
     assert out == expect
 
 
+def test_daily_landings_count_registered_files_without_records(spark, scratch):
+    zone = write_zone(spark, f"{scratch}/zone")
+    files = spark.read.parquet(f"{zone}/export_files.parquet")
+    args = dict(landing_dir=f"{scratch}/landing", files=files, sink=f"{scratch}/sink", checkpoint=f"{scratch}/ckpt",
+                register_dir=f"{scratch}/register")
+    _land(spark, zone, args["landing_dir"], [])
+    for part in (files.filter("file_id <= 4"), files.filter("file_id > 4")):
+        part.write.mode("append").parquet(args["register_dir"])
+        landings.stream_daily_landings(spark, **args)
+    out = landings.stream_daily_landings(spark, **args).collect()
+    expect = files.groupBy("family", F.to_date("landed_at").alias("day")).count().collect()
+    assert sorted(map(tuple, out)) == sorted((*r, 0) for r in expect)
+
+
 def test_late_file_alerts_once(spark, scratch):
     zone = write_zone(spark, f"{scratch}/zone")
     files = spark.read.parquet(f"{zone}/export_files.parquet")

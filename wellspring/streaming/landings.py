@@ -7,7 +7,8 @@ a checkpoint below the session's checkpoint folder, and every sink is idempotent
 per micro-batch, so a restart neither loses nor double-counts a file:
 
 * daily landings: each micro-batch writes its per-(family, day) increments into its
-  own ``batch_id`` partition (replacing it on replay); the result sums increments.
+  own ``batch_id`` partition (replacing it on replay); the result sums increments. The
+  register can be a stream of its own, so that files without any record count, too.
 * late-file alerts: a stateless filter into the exactly-once Parquet file sink.
 * ingestion: each micro-batch quarantines rejects into its ``batch_id`` partition
   and merges its winning cells into the series store; newest-wins is idempotent.
@@ -16,6 +17,7 @@ per micro-batch, so a restart neither loses nor double-counts a file:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +46,21 @@ def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/{job}_{_digest(source)}"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed records as a stream of whole files, with the declared landing schema."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+def _file_stream(spark: SparkSession, schema: str, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(folder)
+
+
+def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed records as a stream of whole files, with the declared landing schema."""
+    return _file_stream(spark, LANDED_SCHEMA, landing_dir, max_files_per_trigger)
+
+
+def register_stream(spark: SparkSession, register_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The register of landed files as a stream: one row per landed file."""
+    return _file_stream(spark, EXPORT_FILES_SCHEMA, register_dir, max_files_per_trigger)
 
 
 def run_to_end(query) -> None:
@@ -62,33 +73,51 @@ def daily_landing_increments(batch: DataFrame, files: DataFrame) -> DataFrame:
     """Per (family, UTC day of landing): files and distinct data records in one micro-batch of whole files."""
     per_file = batch.groupBy("family", "file_name").agg(
         F.count_distinct(F.when(~is_trailer(), F.col("record_id"))).alias("data_records"))
-    timed = join_small(per_file, files.select("file_name", "landed_at"), "file_name")
+    timed = join_small(per_file, files.select("family", "file_name", "landed_at"), ["family", "file_name"])
+    return _per_landing_day(timed)
+
+
+def _per_landing_day(per_file: DataFrame) -> DataFrame:
     day = F.window("landed_at", "1 day").start
-    return timed.groupBy("family", utc_day(day).alias("day")).agg(
+    return per_file.groupBy("family", utc_day(day).alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("data_records").alias("data_records"))
 
 
-def stream_daily_landings(spark: SparkSession, landing_dir: str, files: DataFrame, sink: str,
-                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the landing monitor over every file available now; returns files and data records per family and day."""
-    ckpt = checkpoint or stream_checkpoint(spark, "daily_landings", landing_dir)
-
+def _write_increments(stream: DataFrame, increments: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        inc = daily_landing_increments(batch, files).withColumn("batch_id", F.lit(batch_id))
-        (inc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink))
+        (increments(batch).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
 
-    q = (landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
-         .foreachBatch(write_batch).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    run_to_end(q)
-    return daily_landings_result(spark, sink)
+    run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+
+def stream_daily_landings(spark: SparkSession, landing_dir: str, files: DataFrame, sink: str,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                          register_dir: str | None = None) -> DataFrame:
+    """Run the landing monitor over every file available now; returns files and data records per family and day.
+
+    Files count when their records arrive. With ``register_dir``, a folder that receives the register of
+    files, they count when they are registered, so that files without any record are not missed.
+    """
+    ckpt = checkpoint or stream_checkpoint(spark, "daily_landings", landing_dir)
+    records = landed_stream(spark, landing_dir, max_files_per_trigger)
+    _write_increments(records, lambda batch: daily_landing_increments(batch, files), sink, ckpt)
+    landed = daily_landings_result(spark, sink)
+    if register_dir is None:
+        return landed
+    register = register_stream(spark, register_dir, max_files_per_trigger).withColumn("data_records", F.lit(0))
+    _write_increments(register, _per_landing_day, f"{sink}_registered", f"{ckpt}_registered")
+    registered = daily_landings_result(spark, f"{sink}_registered").drop("data_records")
+    counts = registered.join(landed.drop("files"), ["family", "day"], "left")
+    return counts.fillna(0, ["data_records"])
 
 
 def daily_landings_result(spark: SparkSession, sink: str) -> DataFrame:
     try:
         inc = spark.read.parquet(sink)
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         return spark.createDataFrame([], "family string, day date, files bigint, data_records bigint")
     return inc.groupBy("family", "day").agg(F.sum("files").cast("bigint").alias("files"),
@@ -106,10 +135,7 @@ def stream_late_file_alerts(spark: SparkSession, register_dir: str, sink: str, c
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per late file from a stream of the file register; returns every alert so far."""
     ckpt = checkpoint or stream_checkpoint(spark, "late_file_alerts", register_dir)
-    reader = spark.readStream.schema(EXPORT_FILES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    alerts = late_files(reader.parquet(register_dir))
+    alerts = late_files(register_stream(spark, register_dir, max_files_per_trigger))
     q = (alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
          .outputMode("append").trigger(availableNow=True).start())
     run_to_end(q)
