@@ -3,9 +3,11 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from tests.zone import write_zone
 from wellspring.plans import ingest
-from wellspring.sources.landing import FAMILIES, RECORD_COLUMNS, raw_records
+from wellspring.plans.audit import quarantine_bad_records
+from wellspring.sources.landing import FAMILIES, RECORD_COLUMNS, all_raw_records, raw_records
 from wellspring.streaming import landings
 
 KEYS = ["family", "area_code", "category", "year"]
@@ -42,6 +44,21 @@ def test_ingest_stream_survives_restart(spark, scratch):
     assert rejected == spark.read.parquet(args["quarantine"]).count() > 0
 
 
+def test_rejected_records_take_one_scan_of_the_batch(spark, scratch):
+    zone = write_zone(spark, f"{scratch}/zone")
+    records = all_raw_records(spark, zone)
+    # Made-up records of no known family are nobody's rejects, and copies count once.
+    strays = records.limit(2).withColumn("family", F.lit(None).cast("string")).union(records.limit(2).withColumn("family", F.lit("other")))
+    batch = records.union(records).union(strays).localCheckpoint()
+    batch.persist()
+    rejected = landings.rejected_records(batch)
+    assert plan_text(rejected, "simple").count("Scan") == plan_text(batch, "simple").count("Scan")
+    expected = quarantine_bad_records(spark, zone)
+    assert {"missing_area_code", "bad_value", "unknown_indicator"} <= {r.reason for r in expected.collect()}
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected.collect()))
+    batch.unpersist()
+
+
 def test_records_wait_for_their_file_to_be_registered(spark, scratch):
     zone = write_zone(spark, f"{scratch}/zone")
     files = spark.read.parquet(f"{zone}/export_files.parquet")

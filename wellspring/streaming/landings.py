stream_ingest_exports: read each micro-batch from its files once

Symptom: The ingestion stream read the landed files of a micro-batch up to three times, although it caches the batch.
Evidence: The first step had a scan of the still empty cache for each family. These scans ran at once, and several executors filled the cache with the same files: 14.1 million records read in two batches that hold 7.0 million.
Fix: The rejected records of all families are now found in one scan, which fills the cache before any step with several scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3751 -> 3640 s, shuffle 12.26 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 40.69 -> 17.34 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 23149 -> 21976 s, shuffle 112.45 -> 112.45 GB, spill 23.18 -> 24.93 GB, read 169.02 -> 104.68 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 2080 -> 2080 MB; with hot keys, at 1 GB of input CPU 3838 -> 2719 s, shuffle 11.10 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 43.09 -> 18.30 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -142,6 +142,13 @@ def stream_late_file_alerts(spark: SparkSession, register_dir: str, sink: str, c
     return spark.read.parquet(sink)
 
 
+def rejected_records(batch: DataFrame) -> DataFrame:
+    """Data records of a micro-batch that cannot enter the series, each once with the first rule of its family that it fails."""
+    reason = F.coalesce(*[F.when(F.col("family") == fam, rejection_reason(fam=fam)) for fam in FAMILIES])
+    checked = batch.filter(~is_trailer()).select("family", "record_id", "file_name", "line_no", reason.alias("reason"))
+    return checked.filter(F.col("reason").isNotNull()).dropDuplicates(["family", "record_id"])
+
+
 def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFrame, store: str, quarantine: str,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None,
                           root: str = "") -> DataFrame:
@@ -158,15 +165,9 @@ def stream_ingest_exports(spark: SparkSession, landing_dir: str, files: DataFram
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rejects = []
-        for fam in FAMILIES:
-            part = batch.filter((F.col("family") == fam) & ~is_trailer())
-            rejects.append(part.select("family", "record_id", "file_name", "line_no",
-                                       rejection_reason(fam=fam).alias("reason")).filter(F.col("reason").isNotNull()))
-        rej = rejects[0]
-        for r in rejects[1:]:
-            rej = rej.unionByName(r)
-        (rej.dropDuplicates(["family", "record_id"]).withColumn("batch_id", F.lit(batch_id))
+        # This step reads the batch in one scan, which fills the cache. A plan with several scans of an empty cache would
+        # start them all at once, and executors would read the same landed files again.
+        (rejected_records(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
         (batch.join(files.select("file_name"), "file_name", "left_anti").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(waiting))
