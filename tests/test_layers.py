@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from tests.zone import write_zone
 from wellspring.plans import layers
 from wellspring.sources import catalog, commits
@@ -39,6 +40,19 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch):
     assert "footnote" not in cols and "sdg_indicator" not in cols and "portal_level" not in cols
 
 
+def test_cells_are_chosen_without_names_of_files(spark, scratch, monkeypatch):
+    zone = write_zone(spark, f"{scratch}/zone")
+    choices, write = [], layers._write
+
+    def watched(spark, df, *args, **options):
+        choices.extend(line for line in plan_text(df).splitlines() if "partial_max(struct(exported_at" in line)
+        return write(spark, df, *args, **options)
+
+    monkeypatch.setattr(layers, "_write", watched)
+    layers.refresh_layers(spark, zone, f"{scratch}/p", f"{scratch}/q")
+    assert len(choices) == 4 and not any("file_name" in line for line in choices)
+
+
 def test_partitioned_overwrite_drops_missing_years(spark, scratch):
     ensure_layer(spark, "scratch_db", f"{scratch}/db")
     df = spark.createDataFrame([(1, 2000), (2, 2001)], "v int, year int")

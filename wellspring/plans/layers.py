@@ -44,6 +44,8 @@ PROCESSED_TABLES = ("improved_transformed", "improved_pivoted", "overall_table",
                     "stress_pivoted", "withdrawl_perc", "withdrawl_pivoted")
 PRESENTATION_TABLES = ("water_access_analysis", "water_service_analysis", "water_stress_analysis",
                        "withdrawl_analysis")
+# What a record carries through the shuffle to its cell. The processed tables don't say which file a value came from.
+CELL_PAYLOAD = ("value",)
 # Columns of the landed service records that never reach the processed service table.
 SERVICE_LABEL_COLUMNS = ("sdg_indicator", "portal_level")
 
@@ -91,7 +93,7 @@ def _write(spark: SparkSession, df: DataFrame, target: tuple[str, str], layers:
 
 def _land_access(spark: SparkSession, root: str, layers: Layers | None) -> tuple[DataFrame, DataFrame]:
     lay = _layers(spark, layers)
-    cells = family_cells(spark, root, "access")
+    cells = family_cells(spark, root, "access", CELL_PAYLOAD)
     long = cells.select("area_code", F.col("category").alias("area_type"),
                         year_to_date("year").alias("year"),
                         F.col("value").alias("access_percentage"))
@@ -123,7 +125,7 @@ def land_service(spark: SparkSession, root: str, layers: Layers | None = None) -
     # The winner carries its other landed columns, so no join back to the records is needed.
     carried = [c for c in keep if c not in SERVICE_LABEL_COLUMNS and c not in empty]
     comp = competing_records(spark, root, ["service"], extra=carried)
-    cells = winning_cells(comp, payload=("value", "file_name", *carried))
+    cells = winning_cells(comp, payload=(*CELL_PAYLOAD, *carried))
     table = cells.select("area_code", "year", "value", *carried)
     written = _write(spark, table, lay.processed("overall_table"), lay)
     return written.select("area_code", "year", "value")
@@ -134,7 +136,7 @@ def land_stress(spark: SparkSession, root: str, layers: Layers | None = None) ->
     lay = _layers(spark, layers)
     counts = {r["sector"]: r["record_count"] for r in stress_sector_counts(spark, root).collect()}
     log.info("stress records per sector: %s", counts)
-    written = _write(spark, stress_wide(family_cells(spark, root, "stress")),
+    written = _write(spark, stress_wide(family_cells(spark, root, "stress", CELL_PAYLOAD)),
                      lay.processed("stress_processed_table"), lay)
     _write(spark, written.drop("total_water_stress"), lay.processed("stress_pivoted"), lay)
     return written
@@ -143,7 +145,7 @@ def land_stress(spark: SparkSession, root: str, layers: Layers | None = None) ->
 def land_withdrawal(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
     """Write the withdrawal shares and volumes tables, both partitioned by year; returns the shares table."""
     lay = _layers(spark, layers)
-    wide = withdrawal_wide(family_cells(spark, root, "withdrawal"))
+    wide = withdrawal_wide(family_cells(spark, root, "withdrawal", CELL_PAYLOAD))
     shares = with_withdrawal_shares(wide)
     written = _write(spark, shares, lay.processed("withdrawl_perc"), lay, partition_by=("year",))
     vols = written.select(*[c for c in written.columns if not c.endswith("_percentage")])
